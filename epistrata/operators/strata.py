@@ -20,11 +20,21 @@ STRATUM = ["index_year", "gender", "age_decile"]
 def gender_names(person: DataFrame, concept: DataFrame) -> DataFrame:
     """``gender_concept_id, gender`` for the gender concepts people actually use.
 
-    A full vocabulary has millions of concepts; only the handful used as genders is needed, so the
-    dictionary is cut down to them before it meets the large person table.
+    A full vocabulary has millions of concepts; only the handful used as genders is needed. The
+    used ids are read first (one narrow scan of ``person``) and, when there are at most
+    :data:`LITERAL_VALUES` of them, reach the ``concept`` scan as a pushed-down ``IN`` filter, so
+    the vocabulary is never shuffled. Otherwise a semi join cuts the dictionary down.
     """
-    used = person.select(F.col("gender_concept_id").alias("concept_id")).distinct()
-    return concept.join(used, "concept_id", "left_semi").select(
+    used = person.select(F.col("gender_concept_id").alias("concept_id")).where(
+        F.col("concept_id").isNotNull()
+    ).distinct()
+    listed = small_rows(used, LITERAL_VALUES)
+    kept = (
+        concept.where(F.col("concept_id").isin(sorted(r.concept_id for r in listed)))
+        if listed is not None
+        else concept.join(used, "concept_id", "left_semi")
+    )
+    return kept.select(
         F.col("concept_id").alias("gender_concept_id"), F.col("concept_name").alias("gender")
     )
 

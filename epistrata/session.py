@@ -13,11 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the analyses are planned for. Adaptive execution re-plans joins and shuffle partition
-# counts from runtime sizes and splits skewed join partitions.
+# counts from runtime sizes and splits skewed join partitions. The joins on the person id feed
+# aggregates that reuse their partitioning; forcing the skew split lets a person who holds a large
+# share of the rows be spread over several tasks at the price of one extra shuffle, which is only
+# added when such a person exists.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
