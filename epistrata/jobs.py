@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistrata.operators import cohorts, exposure, person_time, quality, strata
 from epistrata.plans import characterize, drug_outcome, incidence
-from epistrata.session import new_work_dir, shared_dir
+from epistrata.session import new_work_dir, shared_dir, size_shuffle_partitions
 from epistrata.sources.cdm import Cdm, load_parquet
 from epistrata.sources.reports import (
     read_csv_report,
@@ -40,6 +40,7 @@ def _output_dir(spark: SparkSession, cdm_path: str, output_dir: str | None, kind
 
 
 def _cdm(spark: SparkSession, cdm_path: str, cohort_table: str = "cohort") -> Cdm:
+    size_shuffle_partitions(spark, cdm_path)
     return load_parquet(spark, cdm_path, cohort_table)
 
 

@@ -17,6 +17,22 @@ from epistrata.functions.sizing import LITERAL_VALUES, broadcast_if_small, small
 STRATUM = ["index_year", "gender", "age_decile"]
 
 
+def _gender_lookup(person: DataFrame, concept: DataFrame) -> tuple[DataFrame, bool]:
+    """The gender lookup and whether its size is already bounded by a short list of ids."""
+    used = person.select(F.col("gender_concept_id").alias("concept_id")).where(
+        F.col("concept_id").isNotNull()
+    ).distinct()
+    listed = small_rows(used, LITERAL_VALUES)
+    if listed is not None:
+        kept = concept.where(F.col("concept_id").isin(sorted(r.concept_id for r in listed)))
+    else:
+        kept = concept.join(used, "concept_id", "left_semi")
+    names = kept.select(
+        F.col("concept_id").alias("gender_concept_id"), F.col("concept_name").alias("gender")
+    )
+    return names, listed is not None
+
+
 def gender_names(person: DataFrame, concept: DataFrame) -> DataFrame:
     """``gender_concept_id, gender`` for the gender concepts people actually use.
 
@@ -25,27 +41,18 @@ def gender_names(person: DataFrame, concept: DataFrame) -> DataFrame:
     :data:`LITERAL_VALUES` of them, reach the ``concept`` scan as a pushed-down ``IN`` filter, so
     the vocabulary is never shuffled. Otherwise a semi join cuts the dictionary down.
     """
-    used = person.select(F.col("gender_concept_id").alias("concept_id")).where(
-        F.col("concept_id").isNotNull()
-    ).distinct()
-    listed = small_rows(used, LITERAL_VALUES)
-    kept = (
-        concept.where(F.col("concept_id").isin(sorted(r.concept_id for r in listed)))
-        if listed is not None
-        else concept.join(used, "concept_id", "left_semi")
-    )
-    return kept.select(
-        F.col("concept_id").alias("gender_concept_id"), F.col("concept_name").alias("gender")
-    )
+    return _gender_lookup(person, concept)[0]
 
 
 def person_strata(person: DataFrame, concept: DataFrame) -> DataFrame:
     """``person_id, gender, year_of_birth`` for people whose gender is a concept.
 
-    The gender lookup is broadcast after a size check, so the person table is never shuffled by
-    its few gender values.
+    The gender lookup is broadcast, so the person table is never shuffled by its few gender
+    values. Concept ids are unique, so a lookup cut down to a listed set of ids has at most that
+    many rows and is broadcast as it is; any other lookup is broadcast only after a size check.
     """
-    names = broadcast_if_small(gender_names(person, concept))
+    names, bounded = _gender_lookup(person, concept)
+    names = F.broadcast(names) if bounded else broadcast_if_small(names)
     return person.select("person_id", "gender_concept_id", "year_of_birth").join(
         names, "gender_concept_id"
     ).select("person_id", "gender", "year_of_birth")

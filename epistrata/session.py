@@ -45,8 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     A local session without the setting gets a fresh temporary folder; any other session without
     it is an error, because a machine-local folder is not visible to other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir"
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+        or spark.sparkContext.getCheckpointDir()
     )
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
@@ -63,3 +65,30 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, not yet existing folder under the shared folder, for one run's files."""
     return f"{shared_dir(spark)}/epistrata/{kind}/{uuid.uuid4().hex}"
+
+
+# Input bytes per initial shuffle partition. The analyses read a few columns of each table and
+# combine map-side, so shuffles carry far less than the input; adaptive execution then coalesces
+# the partitions to its advisory size. The cap keeps map-status tracking manageable.
+INPUT_BYTES_PER_PARTITION = 1 << 30
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def size_shuffle_partitions(spark: SparkSession, path: str) -> int:
+    """Raise the initial shuffle partition count to suit the input folder's size; returns it.
+
+    Reads only file-system metadata. The count is never lowered, so small inputs keep the
+    session's setting, while a 100 TB input starts from enough partitions that none outgrows an
+    executor's memory before adaptive execution coalesces the small ones.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(root).getLength()
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-size // INPUT_BYTES_PER_PARTITION))
+    if wanted > current:
+        spark.conf.set(key, str(wanted))
+        return wanted
+    return current
