@@ -472,7 +472,9 @@ def streaming_cases_by_stratum(
         entries, strata.person_strata(cdm.person, cdm.concept), cohort_id
     )
     cohort_stream.start_complete_table(counts, table_path, checkpoint).awaitTermination()
-    return spark.read.parquet(table_path)
+    return cohort_stream.read_current_table(
+        spark, table_path, "index_year int, gender string, age_decile int, person_count long"
+    ).select(*strata.STRATUM, "person_count")
 
 
 def streaming_first_outcomes(
@@ -489,7 +491,7 @@ def streaming_first_outcomes(
     entries = cohort_stream.read_table_stream(spark, cdm_path, "cohort")
     updates = cohort_stream.first_outcomes_stream(entries, cohort_id)
     cohort_stream.start_upsert_table(updates, table_path, "person_id", checkpoint).awaitTermination()
-    return cohort_stream.read_upserted_table(
+    return cohort_stream.read_current_table(
         spark,
         table_path,
         "person_id long, condition_concept_id long, condition_start_date date",

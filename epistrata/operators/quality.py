@@ -145,6 +145,27 @@ def overlapping_periods(periods: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_period_rows(periods: DataFrame) -> DataFrame:
+    """The periods that share at least one day with another period of the same person.
+
+    Only periods with both dates and start <= end take part, ends inclusive. With a person's
+    periods ordered by start, a period overlaps an earlier one exactly when some earlier end
+    reaches its start, and a later one exactly when the next start is on or before its end, since
+    the next start is the earliest of all later starts. Two window steps over the ordered periods
+    decide this for every period, so no pairs are formed however many periods a person has.
+    """
+    start, end = F.col("observation_period_start_date"), F.col("observation_period_end_date")
+    valid = periods.where(start.isNotNull() & end.isNotNull() & (start <= end))
+    ordered = Window.partitionBy("person_id").orderBy(start, F.col("observation_period_id"))
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return valid.select(
+        "observation_period_id",
+        "person_id",
+        (F.max(end).over(earlier) >= start).alias("meets_earlier"),
+        (F.lead(start).over(ordered) <= end).alias("meets_later"),
+    ).where(F.col("meets_earlier") | F.col("meets_later")).select("observation_period_id", "person_id")
+
+
 def _checks(df: DataFrame, table: str, **counts: F.Column) -> DataFrame:
     """One row per named count of ``df``: ``table_name, check_name, violating_rows``."""
     wide = df.agg(*[c.cast("long").alias(name) for name, c in counts.items()])
@@ -164,7 +185,7 @@ def validate_cdm_inputs(
 
     Each table is read by one aggregate that counts all of its checks together. Cohort rows are
     matched to ``person`` after they are summed per subject, and overlapping periods are found
-    without comparing all pairs (see :func:`overlapping_periods`).
+    without forming pairs (see :func:`overlapping_period_rows`).
     """
     names = broadcast_if_small(gender_names(person, concept))
     person_checks = _checks(
@@ -180,10 +201,8 @@ def validate_cdm_inputs(
         null_date=F.count_if(start.isNull() | end.isNull()),
         end_before_start=F.count_if(end < start),
     )
-    pairs = overlapping_periods(periods)
     overlapping = (
-        pairs.select(F.explode(F.array("observation_period_id_a", "observation_period_id_b")).alias("id"))
-        .distinct()
+        overlapping_period_rows(periods)
         .agg(F.count(F.lit(1)).alias("violating_rows"))
         .select(
             F.lit("observation_period").alias("table_name"),

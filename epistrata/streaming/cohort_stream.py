@@ -71,13 +71,26 @@ def first_outcomes_stream(cohort_stream: DataFrame, cohort_id: int) -> DataFrame
 def start_complete_table(
     result: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run ``result`` in complete mode, rewriting the Parquet table at ``table_path`` per batch.
+    """Run ``result`` in complete mode, writing the whole result table after each batch.
 
-    The complete result of a stratified count is small (one row per stratum).
+    The complete result of a stratified count is small (one row per stratum). Each batch writes a
+    new snapshot, ``version=<batch id>``, which becomes current only once complete (see
+    :func:`read_current_table`), so a reader never sees a half-written table. A replayed batch
+    rewrites the same snapshot; snapshots this query made earlier in the same run are removed
+    once a newer one is complete.
     """
+    spark = result.sparkSession
+    made_in_run: set[str] = set()
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        previous = latest_version(spark, table_path)
+        target = f"{table_path.rstrip('/')}/version={epoch:012d}"
+        if previous == target:
+            return
+        batch.write.mode("overwrite").parquet(target)
+        if previous is not None and previous in made_in_run:
+            ReportFiles(spark, table_path).remove_tree(previous)
+        made_in_run.add(target)
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write)
@@ -87,7 +100,7 @@ def start_complete_table(
 
 
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """The newest complete snapshot folder of an upserted table, or None before the first batch."""
+    """The newest complete snapshot folder of a streamed table, or None before the first batch."""
     files = ReportFiles(spark, table_path)
     if not files.exists(table_path):
         return None
@@ -99,8 +112,9 @@ def latest_version(spark: SparkSession, table_path: str) -> str | None:
     return f"{table_path.rstrip('/')}/{done[-1]}" if done else None
 
 
-def read_upserted_table(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """The current contents of a table maintained by :func:`start_upsert_table`."""
+def read_current_table(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The current contents of a table maintained by :func:`start_complete_table` or
+    :func:`start_upsert_table`; empty with ``schema`` before the first batch."""
     latest = latest_version(spark, table_path)
     if latest is None:
         return spark.createDataFrame([], schema)

@@ -15,6 +15,7 @@ from collections import defaultdict
 
 import pytest
 
+from epistrata.operators import quality
 from epistrata.plans import drug_outcome, incidence
 from epistrata.sources.cdm import Cdm, conform
 
@@ -287,3 +288,31 @@ def test_screen_matches_loop_for_every_outcome(spark, seed):
                 r.ir_itt_1000pp,
             )
             assert all(close(a, b) for a, b in zip(values, want[drug])), (drug, values, want[drug])
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_overlapping_periods_match_loop(spark, seed):
+    t = random_tables(seed, people=60)
+    # Extra made-up periods for one person: identical spans, a shared last day and a nested span.
+    extra = [
+        (1, dt.date(2010, 1, 1), dt.date(2010, 12, 31)),
+        (1, dt.date(2010, 1, 1), dt.date(2010, 12, 31)),
+        (1, dt.date(2010, 12, 31), dt.date(2011, 3, 1)),
+        (1, dt.date(2010, 5, 1), dt.date(2010, 5, 2)),
+    ]
+    t = dict(t, periods=t["periods"] + extra)
+    cdm = make_cdm(spark, t)
+    valid = [
+        (i + 1, pid, s, e) for i, (pid, s, e) in enumerate(t["periods"]) if e is not None and s <= e
+    ]
+    want = sorted(
+        (a[1], a[0], b[0], (min(a[3], b[3]) - max(a[2], b[2])).days + 1)
+        for a in valid
+        for b in valid
+        if a[1] == b[1] and a[0] < b[0] and a[2] <= b[3] and b[2] <= a[3]
+    )
+    got = sorted(tuple(r) for r in quality.overlapping_periods(cdm.observation_period).collect())
+    assert got == want
+    ids = sorted({p for _, a, b, _ in want for p in (a, b)})
+    rows = quality.overlapping_period_rows(cdm.observation_period).collect()
+    assert sorted(r.observation_period_id for r in rows) == ids

@@ -120,9 +120,11 @@ def test_streams_pick_up_new_rows_after_a_restart(spark, scratch):
         cohort_stream.start_upsert_table(firsts, f"{base}/firsts", "person_id", f"{base}/ck_firsts").awaitTermination()
     everything = _cohort_rows(spark, first + second)
     want_counts = strata.cases_by_stratum(everything.where("cohort_definition_id = 1"), person_strata)
-    got_counts = spark.read.parquet(f"{base}/counts")
+    got_counts = cohort_stream.read_current_table(
+        spark, f"{base}/counts", "index_year int, gender string, age_decile int, person_count long"
+    ).select("index_year", "gender", "age_decile", "person_count")
     assert sorted(map(tuple, got_counts.collect())) == sorted(map(tuple, want_counts.collect()))
-    got_firsts = cohort_stream.read_upserted_table(
+    got_firsts = cohort_stream.read_current_table(
         spark, f"{base}/firsts", "person_id long, condition_concept_id long, condition_start_date date"
     ).select("person_id", "condition_concept_id", "condition_start_date")
     want_firsts = first_outcomes(everything, 1)
