@@ -106,13 +106,17 @@ def overlapping_periods(periods: DataFrame) -> DataFrame:
     ``observation_period_id_a < observation_period_id_b`` and ``overlap_days`` = days from the later
     start to the earlier end, plus one.
 
-    Periods are not compared with every other period of their person. Each is listed under the
-    calendar years it spans (clipped to the last start year in the data), and pairs are only formed
-    within a person and year; a pair is kept in the year its overlap begins, so it is found once.
+    Periods are not compared with every other period of their person. Only periods that overlap
+    some other period (found by :func:`overlapping_period_rows` without forming pairs) are paired
+    at all. Each is listed under the calendar years it spans (clipped to the last start year in
+    the data), and pairs are only formed within a person and year; a pair is kept in the year its
+    overlap begins, so it is found once. The window step leaves the rows partitioned by person, so
+    the self join needs no further shuffle.
     """
-    start, end = F.col("observation_period_start_date"), F.col("observation_period_end_date")
-    valid = periods.where(start.isNotNull() & end.isNotNull() & (start <= end)).select(
-        "observation_period_id", "person_id", F.col("observation_period_start_date").alias("s"),
+    valid = overlapping_period_rows(periods, keep_dates=True).select(
+        "observation_period_id",
+        "person_id",
+        F.col("observation_period_start_date").alias("s"),
         F.col("observation_period_end_date").alias("e"),
     )
     last_start = valid.agg(F.max(calendar_year("s"))).scalar()
@@ -145,7 +149,7 @@ def overlapping_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_period_rows(periods: DataFrame) -> DataFrame:
+def overlapping_period_rows(periods: DataFrame, keep_dates: bool = False) -> DataFrame:
     """The periods that share at least one day with another period of the same person.
 
     Only periods with both dates and start <= end take part, ends inclusive. With a person's
@@ -153,17 +157,24 @@ def overlapping_period_rows(periods: DataFrame) -> DataFrame:
     reaches its start, and a later one exactly when the next start is on or before its end, since
     the next start is the earliest of all later starts. Two window steps over the ordered periods
     decide this for every period, so no pairs are formed however many periods a person has.
+    ``keep_dates`` keeps the two dates of each period.
     """
     start, end = F.col("observation_period_start_date"), F.col("observation_period_end_date")
     valid = periods.where(start.isNotNull() & end.isNotNull() & (start <= end))
     ordered = Window.partitionBy("person_id").orderBy(start, F.col("observation_period_id"))
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return valid.select(
+    flagged = valid.select(
         "observation_period_id",
         "person_id",
         (F.max(end).over(earlier) >= start).alias("meets_earlier"),
         (F.lead(start).over(ordered) <= end).alias("meets_later"),
-    ).where(F.col("meets_earlier") | F.col("meets_later")).select("observation_period_id", "person_id")
+        start,
+        end,
+    ).where(F.col("meets_earlier") | F.col("meets_later"))
+    kept = ["observation_period_id", "person_id"]
+    if keep_dates:
+        kept += ["observation_period_start_date", "observation_period_end_date"]
+    return flagged.select(*kept)
 
 
 def _checks(df: DataFrame, table: str, **counts: F.Column) -> DataFrame:
