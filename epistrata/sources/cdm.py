@@ -7,7 +7,7 @@ available but the analyses only select what they need; Spark prunes the rest at
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,20 +130,68 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-@dataclass(frozen=True)
 class Cdm:
-    """The tables one analysis reads, as lazy DataFrames with declared types."""
+    """The tables one analysis reads, as lazy DataFrames with declared types.
 
-    person: DataFrame
-    observation_period: DataFrame
-    drug_era: DataFrame
-    cohort: DataFrame
-    concept: DataFrame
-    cdm_source: DataFrame
+    Each table is given as a DataFrame, or as a function of no arguments that reads it. A function
+    is called the first time the table is used, and only then, so an analysis opens (and has Spark
+    read the file metadata of) only the tables it needs.
+    """
+
+    def __init__(
+        self,
+        person: DataFrame | Callable[[], DataFrame],
+        observation_period: DataFrame | Callable[[], DataFrame],
+        drug_era: DataFrame | Callable[[], DataFrame],
+        cohort: DataFrame | Callable[[], DataFrame],
+        concept: DataFrame | Callable[[], DataFrame],
+        cdm_source: DataFrame | Callable[[], DataFrame],
+    ):
+        self._sources = {
+            "person": person,
+            "observation_period": observation_period,
+            "drug_era": drug_era,
+            "cohort": cohort,
+            "concept": concept,
+            "cdm_source": cdm_source,
+        }
+        self._opened: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """The table called ``name``, opened on first use."""
+        if name not in self._opened:
+            source = self._sources[name]
+            self._opened[name] = source if isinstance(source, DataFrame) else source()
+        return self._opened[name]
+
+    @property
+    def person(self) -> DataFrame:
+        return self.table("person")
+
+    @property
+    def observation_period(self) -> DataFrame:
+        return self.table("observation_period")
+
+    @property
+    def drug_era(self) -> DataFrame:
+        return self.table("drug_era")
+
+    @property
+    def cohort(self) -> DataFrame:
+        return self.table("cohort")
+
+    @property
+    def concept(self) -> DataFrame:
+        return self.table("concept")
+
+    @property
+    def cdm_source(self) -> DataFrame:
+        return self.table("cdm_source")
 
     def with_cohort(self, cohort: DataFrame) -> "Cdm":
         """The same tables with another cohort-shaped table in place of ``cohort``."""
-        return replace(self, cohort=conform(cohort, "cohort"))
+        sources = {**self._sources, **self._opened, "cohort": conform(cohort, "cohort")}
+        return Cdm(**sources)
 
 
 def load_parquet(spark: SparkSession, path: str, cohort_table: str = "cohort") -> Cdm:
@@ -153,8 +201,8 @@ def load_parquet(spark: SparkSession, path: str, cohort_table: str = "cohort") -
     """
     base = path.rstrip("/")
 
-    def read(name: str, table: str) -> DataFrame:
-        return conform(spark.read.parquet(f"{base}/{name}.parquet"), table)
+    def read(name: str, table: str) -> Callable[[], DataFrame]:
+        return lambda: conform(spark.read.parquet(f"{base}/{name}.parquet"), table)
 
     return Cdm(
         person=read("person", "person"),
@@ -179,8 +227,8 @@ def load_catalog(
     """
     results = results_database or cdm_database
 
-    def read(qualified: str, table: str) -> DataFrame:
-        return conform(spark.table(qualified), table)
+    def read(qualified: str, table: str) -> Callable[[], DataFrame]:
+        return lambda: conform(spark.table(qualified), table)
 
     return Cdm(
         person=read(f"{cdm_database}.person", "person"),
