@@ -11,7 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from epistrata import jobs
+from epistrata import jobs, load_catalog
 from epistrata.operators import strata
 from epistrata.operators.cohorts import first_outcomes
 from epistrata.plans import characterize, incidence
@@ -163,3 +163,18 @@ def test_approximate_incidence_stays_within_five_percent(spark, data_dir):
     (e_row,) = incidence.overall_incidence(cdm, 1771).collect()
     (a_row,) = incidence.approx_overall_incidence(cdm, 1771).collect()
     assert a_row.incidence_per_100k_years == pytest.approx(e_row.incidence_per_100k_years, rel=0.05)
+
+
+def test_catalog_tables_and_a_renamed_cohort_table(spark, scratch):
+    cdm = golden_cdm(spark)
+    for name in ("person", "observation_period", "drug_era", "concept", "cdm_source"):
+        getattr(cdm, name).createOrReplaceGlobalTempView(name)
+    cdm.cohort.createOrReplaceGlobalTempView("study_cohorts")
+    catalog = load_catalog(spark, "global_temp", cohort_table="study_cohorts")
+    assert sorted(map(tuple, incidence.stratified_incidence(catalog, 1).collect()), key=str) == sorted(
+        map(tuple, incidence.stratified_incidence(cdm, 1).collect()), key=str
+    )
+    folder = write_cdm(cdm, f"{scratch}/cdm")
+    cdm.cohort.write.parquet(f"{folder}/study_cohorts.parquet")
+    renamed = jobs.select_cohort(spark, folder, 1, None, None, cohort_table="study_cohorts")
+    assert renamed.count() == cdm.cohort.where("cohort_definition_id = 1").count()
