@@ -177,7 +177,7 @@ def overlapping_period_rows(periods: DataFrame, keep_dates: bool = False) -> Dat
     return flagged.select(*kept)
 
 
-def _checks(df: DataFrame, table: str, **counts: F.Column) -> DataFrame:
+def _check_counts(df: DataFrame, table: str, **counts: F.Column) -> DataFrame:
     """One row per named count of ``df``: ``table_name, check_name, violating_rows``."""
     wide = df.agg(*[c.cast("long").alias(name) for name, c in counts.items()])
     return wide.unpivot([], list(counts), "check_name", "violating_rows").select(
@@ -199,14 +199,14 @@ def validate_cdm_inputs(
     without forming pairs (see :func:`overlapping_period_rows`).
     """
     names = broadcast_if_small(gender_names(person, concept))
-    person_checks = _checks(
+    person_checks = _check_counts(
         person.join(names, "gender_concept_id", "left"),
         "person",
         gender_not_in_concept=F.count_if(F.col("gender").isNull()),
         null_year_of_birth=F.count_if(F.col("year_of_birth").isNull()),
     )
     start, end = F.col("observation_period_start_date"), F.col("observation_period_end_date")
-    period_checks = _checks(
+    period_checks = _check_counts(
         periods,
         "observation_period",
         null_date=F.count_if(start.isNull() | end.isNull()),
@@ -221,7 +221,7 @@ def validate_cdm_inputs(
             "violating_rows",
         )
     )
-    era_checks = _checks(
+    era_checks = _check_counts(
         drug_era,
         "drug_era",
         unmapped_drug=F.count_if(F.col("drug_concept_id").isNull() | (F.col("drug_concept_id") <= 0)),
