@@ -197,6 +197,30 @@ def overall_incidence_all_cohorts(spark: SparkSession, cdm_path: str) -> DataFra
     return incidence.overall_incidence_all_cohorts(cdm)
 
 
+def stratified_incidence_all_cohorts_bounded(
+    spark: SparkSession,
+    cdm_path: str,
+    year_start: int = BOUNDED_YEARS[0],
+    year_end: int = BOUNDED_YEARS[1],
+) -> DataFrame:
+    """Stratified incidence of every cohort with entry and reporting years bounded."""
+    return incidence.stratified_incidence_all_cohorts(
+        _cdm(spark, cdm_path), None, year_start, year_end
+    )
+
+
+def overall_incidence_all_cohorts_bounded(
+    spark: SparkSession,
+    cdm_path: str,
+    year_start: int = BOUNDED_YEARS[0],
+    year_end: int = BOUNDED_YEARS[1],
+) -> DataFrame:
+    """Overall incidence of every cohort with year bounds; straddling periods are dropped."""
+    cdm = _cdm(spark, cdm_path)
+    incidence.source_name(cdm.cdm_source)
+    return incidence.overall_incidence_all_cohorts(cdm, year_start, year_end)
+
+
 def approx_stratified_incidence(
     spark: SparkSession, cdm_path: str, cohort_id: int = OUTCOME_COHORT, rsd: float = 0.01
 ) -> DataFrame:

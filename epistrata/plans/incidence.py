@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistrata.functions.columns import age_decile, calendar_year, ratio
+from epistrata.functions.columns import age_decile, calendar_year, ratio, within_years
 from epistrata.functions.sizing import LITERAL_VALUES, broadcast_if_small, small_rows
 from epistrata.operators.cohorts import select_cohort
 from epistrata.operators.person_time import count_cases, count_cases_by_cohort, total_person_years
@@ -79,21 +79,30 @@ def cohort_ids(cohort: DataFrame) -> list[int]:
     return sorted(r.cohort_definition_id for r in rows)
 
 
-def stratified_incidence_all_cohorts(cdm: Cdm, ids: list[int] | None = None) -> DataFrame:
-    """Stratified incidence of every cohort in the table, in one job, without year bounds.
+def stratified_incidence_all_cohorts(
+    cdm: Cdm,
+    ids: list[int] | None = None,
+    year_start: int | None = None,
+    year_end: int | None = None,
+) -> DataFrame:
+    """Stratified incidence of every cohort in the table, in one job.
 
-    The denominators are computed once and shared. Every cohort gets every denominator stratum:
-    the few cohort ids are attached to the strata as a literal array and exploded.
+    The optional year bounds apply as in :func:`stratified_incidence`, to the entry years and to
+    the reporting years. The denominators are computed once and shared. Every cohort gets every
+    denominator stratum: the few cohort ids are attached to the strata as a literal array and
+    exploded.
     """
     ids = cohort_ids(cdm.cohort) if ids is None else ids
     strata = person_strata(cdm.person, cdm.concept)
-    years = reporting_years(cdm.observation_period)
+    years = reporting_years(cdm.observation_period, year_start, year_end)
     population = population_by_stratum(cdm.observation_period, years, strata).select(
         F.explode(F.array(*[F.lit(i).cast("long") for i in ids])).alias("cohort_definition_id"),
         *STRATUM,
         "total_count",
     )
-    entries = cdm.cohort.where(F.col("cohort_definition_id").isin(ids))
+    entries = cdm.cohort.where(
+        F.col("cohort_definition_id").isin(ids) & within_years("cohort_start_date", year_start, year_end)
+    )
     firsts = (
         entries.select(
             "cohort_definition_id", "subject_id", calendar_year("cohort_start_date").alias("index_year")
@@ -199,11 +208,17 @@ def overall_incidence(
     )
 
 
-def overall_incidence_all_cohorts(cdm: Cdm) -> DataFrame:
-    """Overall incidence of every cohort in the table, sharing one person-time total."""
-    person_time = total_person_years(cdm.observation_period).scalar()
+def overall_incidence_all_cohorts(
+    cdm: Cdm, year_start: int | None = None, year_end: int | None = None
+) -> DataFrame:
+    """Overall incidence of every cohort in the table, sharing one person-time total.
+
+    The optional year bounds apply as in :func:`overall_incidence`: entries by entry year, and
+    only periods lying wholly inside the bounds. Every cohort of the table gets a row.
+    """
+    person_time = total_person_years(cdm.observation_period, year_start, year_end).scalar()
     name = source_name_frame(cdm.cdm_source).scalar()
-    return count_cases_by_cohort(cdm.cohort).select(
+    return count_cases_by_cohort(cdm.cohort, year_start, year_end).select(
         name.alias("cdm_source_name"),
         "cohort_definition_id",
         _per_100k(F.col("person_count"), person_time).alias("incidence_per_100k_years"),

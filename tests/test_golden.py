@@ -120,3 +120,16 @@ def test_incidence_series(spark):
     by_key = {(r[3], r[2], r[1]): r[4] for r in series}
     for y, g, dec, _, _, inc in U1:
         assert by_key[(y, g, dec)] == (None if inc is None else inc * 1000)
+
+
+@pytest.mark.parametrize("bounds", [(None, None), (2011, 2012), (2011, 2013), (2020, None)])
+def test_all_cohort_reports_equal_the_single_cohort_ones(spark, bounds):
+    cdm = golden_cdm(spark)
+    every = rows(incidence.stratified_incidence_all_cohorts(cdm, None, *bounds))
+    overall = {r.cohort_definition_id: r for r in incidence.overall_incidence_all_cohorts(cdm, *bounds).collect()}
+    assert sorted(overall) == [1, 2]
+    for cohort_id in (1, 2):
+        single = rows(incidence.stratified_incidence(cdm, cohort_id, *bounds))
+        assert [r[1:] for r in every if r[0] == cohort_id] == single
+        (one,) = incidence.overall_incidence(cdm, cohort_id, *bounds).collect()
+        assert overall[cohort_id].incidence_per_100k_years == one.incidence_per_100k_years
