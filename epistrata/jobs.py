@@ -365,6 +365,11 @@ def drug_outcome_screen(
     return characterize.screen_reports(cdm, folder, washout_days)
 
 
+def drug_outcome_screen_washout_180(spark: SparkSession, cdm_path: str) -> DataFrame:
+    """The drug-outcome summary of every outcome cohort with a 180-day washout."""
+    return drug_outcome.drug_outcome_screen(_cdm(spark, cdm_path), 180)
+
+
 # ----------------------------------------------------------------------------------------------
 # Batch characterisation and saved reports read back
 
