@@ -12,6 +12,7 @@ The jobs are thin: the work is in :mod:`epistrata.operators` and :mod:`epistrata
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -258,14 +259,16 @@ def new_user_cohorts(
 ) -> DataFrame:
     """New-user cohorts of every drug, saved as a Parquet table for reuse across outcomes.
 
-    The table is hash-partitioned and sorted by person, the key every later join uses.
+    The table is hash-partitioned and sorted by person, the key every later join uses. Each run
+    writes a table of its own, ``new_user_cohorts_washout_<days>/run=<id>``, so no earlier table
+    is touched.
     """
     cdm = _cdm(spark, cdm_path)
     users = drug_outcome.new_users(cdm, washout_days)
     folder = _output_dir(spark, cdm_path, output_dir, "tables")
-    path = f"{folder}/new_user_cohorts_washout_{washout_days}"
+    path = f"{folder}/new_user_cohorts_washout_{washout_days}/run={uuid.uuid4().hex}"
     users.repartition("subject_id").sortWithinPartitions("subject_id").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(path)
     return spark.read.parquet(path)
 
@@ -276,13 +279,16 @@ def first_outcomes(
     cohort_id: int = OUTCOME_COHORT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Earliest entry per person into the cohort, saved as a table keyed by person."""
+    """Earliest entry per person into the cohort, saved as a table keyed by person.
+
+    Each run writes a table of its own, ``first_outcomes_<id>/run=<id>``.
+    """
     cdm = _cdm(spark, cdm_path)
     folder = _output_dir(spark, cdm_path, output_dir, "tables")
-    path = f"{folder}/first_outcomes_{cohort_id}"
+    path = f"{folder}/first_outcomes_{cohort_id}/run={uuid.uuid4().hex}"
     cohorts.first_outcomes(cdm.cohort, cohort_id).repartition("person_id").sortWithinPartitions(
         "person_id"
-    ).write.mode("overwrite").parquet(path)
+    ).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

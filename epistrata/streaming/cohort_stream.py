@@ -15,6 +15,8 @@ batch that was running at the stop is replayed into the same result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,20 +76,20 @@ def start_complete_table(
     """Run ``result`` in complete mode, writing the whole result table after each batch.
 
     The complete result of a stratified count is small (one row per stratum). Each batch writes a
-    new snapshot, ``version=<batch id>``, which becomes current only once complete (see
-    :func:`read_current_table`), so a reader never sees a half-written table. A replayed batch
-    rewrites the same snapshot; snapshots this query made earlier in the same run are removed
-    once a newer one is complete.
+    new snapshot, ``version=<batch id>-<attempt id>``, which becomes current only once complete
+    (see :func:`read_current_table`), so a reader never sees a half-written table. A batch whose
+    snapshot is already complete is not written again; snapshots this query made earlier in the
+    same run are removed once a newer one is complete.
     """
     spark = result.sparkSession
     made_in_run: set[str] = set()
 
     def write(batch: DataFrame, epoch: int) -> None:
         previous = latest_version(spark, table_path)
-        target = f"{table_path.rstrip('/')}/version={epoch:012d}"
-        if previous == target:
+        if previous is not None and _epoch(previous) == epoch:
             return
-        batch.write.mode("overwrite").parquet(target)
+        target = _snapshot(table_path, epoch)
+        batch.write.mode("errorifexists").parquet(target)
         if previous is not None and previous in made_in_run:
             ReportFiles(spark, table_path).remove_tree(previous)
         made_in_run.add(target)
@@ -99,6 +101,19 @@ def start_complete_table(
     return writer.start()
 
 
+def _snapshot(table_path: str, epoch: int) -> str:
+    """A new snapshot folder for batch ``epoch``: ``version=<batch id>-<attempt id>``.
+
+    A batch replayed after a stop writes a fresh folder beside any partial one it left, so no
+    earlier folder is overwritten; the zero-padded batch id keeps snapshots in batch order.
+    """
+    return f"{table_path.rstrip('/')}/version={epoch:012d}-{uuid.uuid4().hex}"
+
+
+def _epoch(snapshot: str) -> int:
+    return int(snapshot.rsplit("version=", 1)[1].split("-", 1)[0])
+
+
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
     """The newest complete snapshot folder of a streamed table, or None before the first batch."""
     files = ReportFiles(spark, table_path)
@@ -130,25 +145,26 @@ def start_upsert_table(
 ) -> StreamingQuery:
     """Run ``updates`` in update mode, upserting each batch into the table at ``table_path``.
 
-    Every batch writes a new snapshot, ``version=<batch id>``: the previous snapshot without the
-    batch's keys, plus the batch's rows. A snapshot becomes current only once it is complete, and
-    a replayed batch rewrites the same snapshot, so a restart leaves the same table. Snapshots this
-    query made earlier in the same run are removed once a newer one is complete.
+    Every batch writes a new snapshot, ``version=<batch id>-<attempt id>``: the previous snapshot
+    without the batch's keys, plus the batch's rows. A snapshot becomes current only once it is
+    complete, and a batch whose snapshot is already complete is not written again, so a restart
+    leaves the same table. Snapshots this query made earlier in the same run are removed once a
+    newer one is complete.
     """
     spark = updates.sparkSession
     made_in_run: set[str] = set()
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         previous = latest_version(spark, table_path)
-        target = f"{table_path.rstrip('/')}/version={epoch:012d}"
-        if previous == target:
+        if previous is not None and _epoch(previous) == epoch:
             return
+        target = _snapshot(table_path, epoch)
         if previous is None:
             merged = batch
         else:
             old = spark.read.parquet(previous)
             merged = old.join(batch.select(key), key, "left_anti").unionByName(batch)
-        merged.repartition(key).sortWithinPartitions(key).write.mode("overwrite").parquet(target)
+        merged.repartition(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(target)
         if previous is not None and previous in made_in_run:
             ReportFiles(spark, table_path).remove_tree(previous)
         made_in_run.add(target)
