@@ -190,3 +190,53 @@ def population_by_stratum(periods: DataFrame, years: DataFrame, strata: DataFram
         .groupBy(*STRATUM)
         .agg(F.count(F.lit(1)).alias("total_count"))
     )
+
+
+def stratum_counts(
+    periods: DataFrame, years: DataFrame, entries: DataFrame, strata: DataFrame
+) -> DataFrame:
+    """Per observed stratum: ``index_year, gender, age_decile, total_count, person_count``.
+
+    ``total_count`` is :func:`population_by_stratum`'s distinct observed people and
+    ``person_count`` is :func:`cases_by_stratum`'s distinct people entering ``entries`` in that
+    stratum, NULL when there are none. Only strata with an observed person are returned, and a
+    stratum with a NULL key never has cases, as with a left join on plain equality.
+
+    Both counts come from one pass: the period spans and the distinct (person, entry year) rows
+    are stacked and meet the person strata in a single join keyed by the person, so the person
+    table is shuffled once; the expansion, de-duplication and the partial counts then run in that
+    join's partitions. Entry years that are not reporting years are dropped on the way, since no
+    observed stratum could take them.
+    """
+    spans = period_spans(periods).select("person_id", F.lit(True).alias("observed"), "y0", "y1")
+    entered = entry_years(entries).select(
+        F.col("subject_id").alias("person_id"),
+        F.lit(False).alias("observed"),
+        F.col("index_year").alias("y0"),
+        F.col("index_year").alias("y1"),
+    )
+    rows = (
+        expand_years(spans.unionByName(entered).join(strata, "person_id"), years)
+        .select(
+            "observed",
+            "person_id",
+            "index_year",
+            "gender",
+            age_decile("index_year", "year_of_birth").alias("age_decile"),
+        )
+        .distinct()
+    )
+    keyed = F.col("gender").isNotNull() & F.col("age_decile").isNotNull()
+    return (
+        rows.groupBy(*STRATUM)
+        .agg(
+            F.count_if(F.col("observed")).alias("total_count"),
+            F.count_if(~F.col("observed")).alias("entered"),
+        )
+        .where(F.col("total_count") > 0)
+        .select(
+            *STRATUM,
+            "total_count",
+            F.when(keyed & (F.col("entered") > 0), F.col("entered")).alias("person_count"),
+        )
+    )

@@ -16,7 +16,6 @@ from epistrata.operators.cohorts import select_cohort
 from epistrata.operators.person_time import count_cases, count_cases_by_cohort, total_person_years
 from epistrata.operators.strata import (
     STRATUM,
-    cases_by_stratum,
     denominator_members,
     entry_years,
     expand_years,
@@ -24,6 +23,7 @@ from epistrata.operators.strata import (
     person_strata,
     population_by_stratum,
     reporting_years,
+    stratum_counts,
 )
 from epistrata.sources.cdm import Cdm
 
@@ -58,13 +58,19 @@ def stratified_incidence(
     Reporting years are those in which some observation period starts, within the optional bounds;
     a period counts in each reporting year from its start year to its end year, even when it
     reaches outside the bounds. Cases are distinct people entering in the year, observed or not, so
-    the ratio can exceed 1. Rows are ordered by year, gender and decile.
+    the ratio can exceed 1. Rows are ordered by year, gender and decile. Both counts come from one
+    join with the person strata (see :func:`epistrata.operators.strata.stratum_counts`).
     """
     strata = person_strata(cdm.person, cdm.concept)
-    cases = cases_by_stratum(select_cohort(cdm.cohort, cohort_id, year_start, year_end), strata)
+    entries = select_cohort(cdm.cohort, cohort_id, year_start, year_end)
     years = reporting_years(cdm.observation_period, year_start, year_end)
-    population = population_by_stratum(cdm.observation_period, years, strata)
-    return _stratified(population, cases, STRATUM).orderBy(*STRATUM)
+    counts = stratum_counts(cdm.observation_period, years, entries, strata)
+    return counts.select(
+        *STRATUM,
+        F.col("person_count").cast("long").alias("person_count"),
+        F.col("total_count").cast("long").alias("total_count"),
+        ratio("person_count", "total_count").alias("incidence"),
+    ).orderBy(*STRATUM)
 
 
 def cohort_ids(cohort: DataFrame) -> list[int]:
