@@ -136,35 +136,45 @@ def approx_stratified_incidence(cdm: Cdm, cohort_id: int, rsd: float = 0.01) ->
 
     The strata are exactly those of :func:`stratified_incidence`; only the two distinct counts are
     estimated, with relative standard deviation ``rsd``. No (person, year) de-duplication shuffle is
-    needed: each stratum keeps one sketch, merged map-side.
+    needed: period spans and cohort entries are stacked, meet the person strata in one join, and
+    each stratum keeps one sketch per count, merged map-side. A stratum whose case sketch is empty
+    gets a NULL ``person_count``, as does any stratum with a NULL key.
     """
     strata = person_strata(cdm.person, cdm.concept)
     years = reporting_years(cdm.observation_period)
-    covered = expand_years(period_spans(cdm.observation_period).join(strata, "person_id"), years)
-    population = (
-        covered.select(
-            "person_id",
-            "index_year",
-            "gender",
-            age_decile("index_year", "year_of_birth").alias("age_decile"),
-        )
-        .groupBy(*STRATUM)
-        .agg(F.approx_count_distinct("person_id", rsd).alias("total_count"))
+    spans = period_spans(cdm.observation_period).select(
+        "person_id", F.lit(True).alias("observed"), "y0", "y1"
     )
-    entries = select_cohort(cdm.cohort, cohort_id)
-    cases = (
-        entries.select("subject_id", calendar_year("cohort_start_date").alias("index_year"))
-        .join(strata, F.col("subject_id") == F.col("person_id"))
+    entered = select_cohort(cdm.cohort, cohort_id).select(
+        F.col("subject_id").alias("person_id"),
+        F.lit(False).alias("observed"),
+        calendar_year("cohort_start_date").alias("y0"),
+        calendar_year("cohort_start_date").alias("y1"),
+    )
+    rows = expand_years(spans.unionByName(entered).join(strata, "person_id"), years).select(
+        "observed",
+        "person_id",
+        "index_year",
+        "gender",
+        age_decile("index_year", "year_of_birth").alias("age_decile"),
+    )
+    person = F.col("person_id")
+    keyed = F.col("gender").isNotNull() & F.col("age_decile").isNotNull()
+    return (
+        rows.groupBy(*STRATUM)
+        .agg(
+            F.approx_count_distinct(F.when(F.col("observed"), person), rsd).alias("total_count"),
+            F.approx_count_distinct(F.when(~F.col("observed"), person), rsd).alias("entered"),
+        )
+        .where(F.col("total_count") > 0)
         .select(
-            "subject_id",
-            "index_year",
-            "gender",
-            age_decile("index_year", "year_of_birth").alias("age_decile"),
+            *STRATUM,
+            F.when(keyed & (F.col("entered") > 0), F.col("entered")).cast("long").alias("person_count"),
+            F.col("total_count").cast("long").alias("total_count"),
         )
-        .groupBy(*STRATUM)
-        .agg(F.approx_count_distinct("subject_id", rsd).alias("person_count"))
+        .select(*STRATUM, "person_count", "total_count", ratio("person_count", "total_count").alias("incidence"))
+        .orderBy(*STRATUM)
     )
-    return _stratified(population, cases, STRATUM).orderBy(*STRATUM)
 
 
 def source_name_frame(cdm_source: DataFrame) -> DataFrame:
