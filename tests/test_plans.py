@@ -10,6 +10,7 @@ import re
 import pytest
 
 from epistrata.functions.sizing import broadcast_if_small, is_small
+from epistrata.operators import strata
 from epistrata.plans import drug_outcome, incidence
 from epistrata.sources.cdm import load_parquet
 from test_bruteforce import make_cdm, random_tables
@@ -132,3 +133,16 @@ def test_cases_never_exceed_people_at_risk(spark, seed):
     for r in drug_outcome.drug_outcome_screen(cdm).collect():
         assert 0 <= r.num_persons_post_pp <= r.num_persons_pp_risk
         assert 0 <= r.num_persons_post_itt <= r.num_persons_pp_risk
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_fused_stratum_counts_equal_the_separate_counts(spark, data_dir, scale):
+    cdm = load_parquet(spark, f"{data_dir}/{scale}")
+    person = strata.person_strata(cdm.person, cdm.concept)
+    years = strata.reporting_years(cdm.observation_period)
+    entries = cdm.cohort.where("cohort_definition_id = 1771")
+    fused = strata.stratum_counts(cdm.observation_period, years, entries, person)
+    population = strata.population_by_stratum(cdm.observation_period, years, person)
+    cases = strata.cases_by_stratum(entries, person)
+    separate = population.join(cases, strata.STRATUM, "left").select(*strata.STRATUM, "total_count", "person_count")
+    assert _collect_sorted(fused) == _collect_sorted(separate)
