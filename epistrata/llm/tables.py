@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epistrata.session import new_work_dir
@@ -20,3 +23,19 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def once_per_process(spark: SparkSession, make: Callable[[Any], Any], data: Any) -> Callable[[], Any]:
+    """A function for executors that returns ``make(data)``, built at the first call in a process.
+
+    ``data`` is broadcast, so it must be small and plain: a file's bytes, a list of weights.
+    """
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def get() -> Any:
+        held = shared.value
+        if "made" not in held:
+            held["made"] = make(held["data"])
+        return held["made"]
+
+    return get
