@@ -1,4 +1,4 @@
-"""Connected components of a graph of links, by repeated contraction."""
+"""Connected components of a graph of links, by turning it into stars."""
 
 from __future__ import annotations
 
@@ -8,35 +8,32 @@ from pyspark.sql import functions as F
 from epistrata.llm.tables import saved
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every larger neighbour of a node linked to the node's smallest neighbour, or to the node itself."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours linked to the smallest of them; ``a > b`` in all edges."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; component is its smallest node.
 
-    Every round hooks each node to its smallest neighbour (or itself) and rewrites the edges between
-    the hooks, dropping those that became loops, so the graph shrinks until no edge is left. The
-    hooks of all rounds are then followed back from the last to the first. Repeated edges, loops
-    and edges with a null end are allowed and change nothing; no edges give no rows.
+    Alternates the two steps above, which halve the length of chains, until nothing changes; every
+    component is then a star around its smallest node. Repeated edges, loops and edges with a null
+    end are allowed and change nothing; no edges give no rows.
     """
-    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    left = saved(edges.filter("a <> b").select(*pair).distinct(), "edges")
-    hooks = []
-    while not left.isEmpty():
-        both = left.select("a", "b").union(left.select("b", "a"))
-        hook = saved(both.groupBy("a").agg(F.min("b").alias("b")).select(
-            F.col("a").alias("node"), F.least("a", "b").alias("hook")), "hooks")
-        hooks.append(hook)
-        left = saved(
-            left.join(hook.toDF("a", "hook_a"), "a")
-            .join(hook.toDF("b", "hook_b"), "b")
-            .filter("hook_a <> hook_b")
-            .select(F.least("hook_a", "hook_b").alias("a"), F.greatest("hook_a", "hook_b").alias("b"))
-            .distinct(),
-            "edges",
-        )
-    if not hooks:
-        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    found = hooks.pop().withColumnRenamed("hook", "component")
-    while hooks:
-        later = found.withColumnRenamed("node", "hook")
-        found = hooks.pop().join(later, "hook", "left").select(
-            "node", F.coalesce("component", "hook").alias("component"))
-    return found
+    edges = saved(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    state = None
+    while (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != state:
+        state = now
+        if now[0]:
+            edges = saved(_small_star(_large_star(edges)), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())

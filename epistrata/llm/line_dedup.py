@@ -23,9 +23,15 @@ def _lines() -> Column:
     return F.filter(F.split("text", "\n"), lambda line: line.rlike("\\S"))
 
 
+def _spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, run, at, line, first)``: lines in runs that hold a chunk of an earlier document."""
-    lines = docs.select("doc_id", F.posexplode(F.transform(_lines(), lambda x: F.xxhash64(x))).alias("at", "line"))
+    """``(doc_id, run, at, line, words, first)``: lines in runs that hold a chunk of an earlier document."""
+    lines = docs.select("doc_id", F.posexplode(F.transform(
+        _lines(), lambda x: F.struct(F.xxhash64(x).alias("line"), (_spaces(x) + 1).alias("words")))).alias("at", "x")).select(
+        "doc_id", "at", "x.line", "x.words")
     shared = lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     order = Window.partitionBy("doc_id").orderBy("at")
     starts_run = F.coalesce(F.col("at") - F.lag("at").over(order) != 1, F.lit(True))
@@ -35,21 +41,21 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         .withColumns({"starts_run": starts_run, "ends_chunk": ends_chunk})
         .withColumn("starts_chunk", F.col("starts_run") | F.coalesce(F.lag("ends_chunk").over(order), F.lit(True)))
         .withColumns({"run": F.sum(F.col("starts_run").cast("int")).over(order), "chunk": F.sum(F.col("starts_chunk").cast("int")).over(order)})
-        .select("doc_id", "run", "chunk", "at", "line", "first")
+        .select("doc_id", "run", "chunk", "at", "line", "words", "first")
     )
     marked = saved(marked, "repeated_lines")
     chunks = marked.groupBy("doc_id", "run", "chunk").agg(F.sort_array(F.collect_list(F.struct("at", "line"))).alias("lines")).select(
         "doc_id", "run", F.xxhash64("lines.line").alias("id"))
     earliest = chunks.groupBy("id").agg(F.min("doc_id").alias("earliest"))
     runs = chunks.join(earliest, "id").filter("earliest < doc_id").select("doc_id", "run").distinct()
-    return marked.join(runs, ["doc_id", "run"]).select("doc_id", "run", "at", "line", "first")
+    return marked.join(runs, ["doc_id", "run"]).select("doc_id", "run", "at", "line", "words", "first")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with repeated passages of at least ``least_words`` words taken out of ``text``.
 
     All columns are kept, and ``removed_lines`` and ``removed_words`` are added, replacing any of that
-    name. A passage stays in the document with the smallest ``doc_id``; repeats inside one document,
+    name; words are counted by the spaces between them. A passage stays in the document with the smallest ``doc_id``; repeats inside one document,
     or under one repeated id, are no repeats across documents. Texts that lose nothing stay as they
     are, null and empty ones too; from others blank lines also go. Rows without an id stay as they are.
     """
@@ -60,22 +66,21 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     marked_docs = marks.select("doc_id").union(sources.select("doc_id")).distinct()
     compared = texts.join(marked_docs, "doc_id", "left_semi").select(F.explode(_lines()).alias("text")).withColumn(
         "line", F.xxhash64("text")).groupBy("line").agg((F.min("text") != F.max("text")).alias("differs")).filter("differs")
-    by_doc = (
+    by_doc = saved(
         marks.filter("first < doc_id").join(compared, "line", "left_anti")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("run", "at"))).alias("marks"))
+        .groupBy("doc_id", "run").agg(F.sum("words").alias("words"), F.collect_list("at").alias("at"))
+        .filter(F.col("words") >= least_words)
+        .groupBy("doc_id").agg(F.sum("words").alias("gone_words"), F.flatten(F.collect_list("at")).alias("gone")),
+        "removed_lines")
+    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i])")
+    names = [c for c in docs.columns if c not in ("removed_lines", "removed_words")]
+    return (
+        docs.select(*names).join(by_doc, "doc_id", "left")
+        .withColumn("lines", F.when(F.col("gone").isNotNull(), _lines()))
+        .select(*[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else c for c in names],
+                F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("removed_lines"),
+                F.coalesce("gone_words", F.lit(0)).alias("removed_words"))
     )
-    joined = docs.drop("removed_lines", "removed_words").join(by_doc, "doc_id", "left").withColumn("lines", F.when(F.col("marks").isNotNull(), _lines()))
-    sized = joined.withColumn("marks", F.transform("marks", lambda m: F.struct(
-        m["run"].alias("run"), m["at"].alias("at"),
-        F.size(F.array_remove(F.split(F.get("lines", m["at"]), "\\s+"), "")).alias("words"))))
-    runs = F.filter(F.array_distinct("marks.run"), lambda r: F.aggregate(
-        F.filter("marks", lambda m: m["run"] == r), F.lit(0), lambda total, m: total + m["words"]) >= least_words)
-    removed = sized.withColumn("runs", runs).withColumn("removed", F.filter("marks", lambda m: F.array_contains("runs", m["run"])))
-    kept = F.array_join(F.filter("lines", lambda _, i: ~F.array_contains("removed.at", i)), "\n")
-    return removed.select(
-        *[F.when(F.size("removed") > 0, kept).otherwise(F.col("text")).alias("text") if c == "text" else c for c in docs.columns if c not in ("removed_lines", "removed_words")],
-        F.greatest(F.size("removed"), F.lit(0)).alias("removed_lines"),
-        F.coalesce(F.aggregate("removed", F.lit(0), lambda total, m: total + m["words"]), F.lit(0)).alias("removed_words"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
