@@ -21,6 +21,7 @@ from epistrata.plans import characterize, drug_outcome, incidence
 from epistrata.session import new_work_dir, shared_dir, size_shuffle_partitions
 from epistrata.sources.cdm import Cdm, load_parquet
 from epistrata.sources.reports import (
+    ReportFiles,
     read_csv_report,
     report_file_name,
     write_csv_report,
@@ -40,6 +41,17 @@ def _output_dir(spark: SparkSession, cdm_path: str, output_dir: str | None, kind
     return f"{shared_dir(spark)}/epistrata/{kind}/{digest}"
 
 
+def _input_version(spark: SparkSession, cdm_path: str, **parameters: object) -> str:
+    """A digest of the input files' names, sizes and times and of the job's parameters."""
+    files = ReportFiles(spark, cdm_path)
+    found = files.fs.listFiles(files.path(cdm_path), True)
+    seen = []
+    while found.hasNext():
+        status = found.next()
+        seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr((sorted(seen), sorted(parameters.items()))).encode()).hexdigest()[:16]
+
+
 def _cdm(spark: SparkSession, cdm_path: str, cohort_table: str = "cohort") -> Cdm:
     size_shuffle_partitions(spark, cdm_path)
     return load_parquet(spark, cdm_path, cohort_table)
@@ -135,9 +147,10 @@ def stratified_incidence(
     year_start: int | None = None,
     year_end: int | None = None,
     output_dir: str | None = None,
+    cohort_table: str = "cohort",
 ) -> DataFrame:
     """Stratified incidence, also saved as ``<id>_<source>_stratified.csv``."""
-    cdm = _cdm(spark, cdm_path)
+    cdm = _cdm(spark, cdm_path, cohort_table)
     shared_dir(spark)
     name = incidence.source_name(cdm.cdm_source)
     result = incidence.stratified_incidence(cdm, cohort_id, year_start, year_end)
@@ -164,9 +177,10 @@ def overall_incidence(
     year_start: int | None = None,
     year_end: int | None = None,
     output_dir: str | None = None,
+    cohort_table: str = "cohort",
 ) -> DataFrame:
     """Overall incidence per 100,000 person-years, also saved as ``..._aggregated.csv``."""
-    cdm = _cdm(spark, cdm_path)
+    cdm = _cdm(spark, cdm_path, cohort_table)
     shared_dir(spark)
     name = incidence.source_name(cdm.cdm_source)
     result = incidence.overall_incidence(cdm, cohort_id, year_start, year_end)
@@ -230,7 +244,7 @@ def approx_stratified_incidence(
 
 
 def approx_overall_incidence(
-    spark: SparkSession, cdm_path: str, cohort_id: int = OUTCOME_COHORT, rsd: float = 0.01
+    spark: SparkSession, cdm_path: str, cohort_id: int = OUTCOME_COHORT, rsd: float = 0.004
 ) -> DataFrame:
     """Overall incidence with an approximate count of distinct cases."""
     return incidence.approx_overall_incidence(_cdm(spark, cdm_path), cohort_id, rsd)
@@ -239,7 +253,8 @@ def approx_overall_incidence(
 def incidence_series(spark: SparkSession, cdm_path: str, cohort_id: int = OUTCOME_COHORT) -> DataFrame:
     """Chart-ready series of the stratified incidence."""
     cdm = _cdm(spark, cdm_path)
-    return incidence.incidence_series(incidence.stratified_incidence(cdm, cohort_id))
+    shared_dir(spark)
+    return incidence.incidence_series(incidence.stratified_incidence(cdm, cohort_id).checkpoint())
 
 
 # ----------------------------------------------------------------------------------------------
@@ -341,9 +356,10 @@ def drug_outcome_summary(
     cohort_id: int = OUTCOME_COHORT,
     washout_days: int = WASHOUT_DAYS,
     output_dir: str | None = None,
+    cohort_table: str = "cohort",
 ) -> DataFrame:
     """The drug-outcome report, also saved as ``<id>_<source>_drug_outcome_summary.csv``."""
-    cdm = _cdm(spark, cdm_path)
+    cdm = _cdm(spark, cdm_path, cohort_table)
     shared_dir(spark)
     name = incidence.source_name(cdm.cdm_source)
     result = drug_outcome.drug_outcome_summary(cdm, cohort_id, washout_days)
@@ -367,7 +383,8 @@ def drug_outcome_screen(
 ) -> DataFrame:
     """The drug-outcome summary of every outcome cohort, one saved report per outcome."""
     cdm = _cdm(spark, cdm_path)
-    folder = _output_dir(spark, cdm_path, output_dir, "reports")
+    shared_dir(spark)
+    folder = _output_dir(spark, cdm_path, output_dir, "screen_reports")
     return characterize.screen_reports(cdm, folder, washout_days)
 
 
@@ -385,20 +402,29 @@ def characterize_cohort(
     cdm_path: str,
     cohort_id: int = OUTCOME_COHORT,
     output_dir: str | None = None,
+    cohort_table: str = "cohort",
 ) -> DataFrame:
     """Save the three reports of the cohort; returns the manifest of files and row counts."""
-    cdm = _cdm(spark, cdm_path)
+    cdm = _cdm(spark, cdm_path, cohort_table)
     folder = _output_dir(spark, cdm_path, output_dir, "reports")
     return characterize.characterize_cohort(cdm, cohort_id, folder)
 
 
 def characterize_all_cohorts(
-    spark: SparkSession, cdm_path: str, output_dir: str | None = None
+    spark: SparkSession,
+    cdm_path: str,
+    output_dir: str | None = None,
+    washout_days: int = WASHOUT_DAYS,
 ) -> DataFrame:
-    """Save the three reports of every cohort, resuming a stopped run; returns the manifest."""
+    """Save the three reports of every cohort, resuming a stopped run; returns the manifest.
+
+    The reports go to a folder named by the input files' state and the washout, so a rerun skips
+    finished cohorts only while both are unchanged.
+    """
     cdm = _cdm(spark, cdm_path)
-    folder = _output_dir(spark, cdm_path, output_dir, "all_cohort_reports")
-    return characterize.characterize_all_cohorts(cdm, folder)
+    version = _input_version(spark, cdm_path, washout_days=washout_days)
+    folder = f"{_output_dir(spark, cdm_path, output_dir, 'all_cohort_reports')}/inputs={version}"
+    return characterize.characterize_all_cohorts(cdm, folder, washout_days)
 
 
 def _report_back(spark: SparkSession, cdm_path: str, kind: str, compute, output_dir, order=()):

@@ -7,11 +7,12 @@ distinct people who ever enter it by the whole person-years of observation, per
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.functions.columns import age_decile, calendar_year, ratio, within_years
-from epistrata.functions.sizing import LITERAL_VALUES, broadcast_if_small, small_rows
 from epistrata.operators.cohorts import select_cohort
 from epistrata.operators.person_time import count_cases, count_cases_by_cohort, total_person_years
 from epistrata.operators.strata import (
@@ -76,12 +77,9 @@ def stratified_incidence(
 def cohort_ids(cohort: DataFrame) -> list[int]:
     """The cohort definition ids in a cohort table, ascending.
 
-    There is one per cohort definition, a short list; it is read with a bounded job and fails
-    rather than pull an unbounded list to the driver.
+    One number for each definition, however many entries the table has; reports are named by them.
     """
-    rows = small_rows(cohort.select("cohort_definition_id").distinct(), LITERAL_VALUES)
-    if rows is None:
-        raise ValueError(f"more than {LITERAL_VALUES} cohort definitions in one table")
+    rows = cohort.select("cohort_definition_id").distinct().collect()
     return sorted(r.cohort_definition_id for r in rows)
 
 
@@ -102,7 +100,7 @@ def stratified_incidence_all_cohorts(
     strata = person_strata(cdm.person, cdm.concept)
     years = reporting_years(cdm.observation_period, year_start, year_end)
     population = population_by_stratum(cdm.observation_period, years, strata).select(
-        F.explode(F.array(*[F.lit(i).cast("long") for i in ids])).alias("cohort_definition_id"),
+        F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<bigint>")).alias("cohort_definition_id"),
         *STRATUM,
         "total_count",
     )
@@ -160,11 +158,17 @@ def approx_stratified_incidence(cdm: Cdm, cohort_id: int, rsd: float = 0.01) ->
     )
     person = F.col("person_id")
     keyed = F.col("gender").isNotNull() & F.col("age_decile").isNotNull()
+    # This sketch counts small strata exactly; its error is about 1.04 / sqrt(2 ** bits).
+    bits = math.ceil(2 * math.log2(1.04 / rsd))
+
+    def estimate(kept: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(kept, person), bits))
+
     return (
         rows.groupBy(*STRATUM)
         .agg(
-            F.approx_count_distinct(F.when(F.col("observed"), person), rsd).alias("total_count"),
-            F.approx_count_distinct(F.when(~F.col("observed"), person), rsd).alias("entered"),
+            estimate(F.col("observed")).alias("total_count"),
+            estimate(~F.col("observed")).alias("entered"),
         )
         .where(F.col("total_count") > 0)
         .select(
@@ -241,7 +245,7 @@ def overall_incidence_all_cohorts(
     )
 
 
-def approx_overall_incidence(cdm: Cdm, cohort_id: int, rsd: float = 0.01) -> DataFrame:
+def approx_overall_incidence(cdm: Cdm, cohort_id: int, rsd: float = 0.004) -> DataFrame:
     """Overall incidence with a HyperLogLog estimate of the distinct cases; person-time is exact."""
     cases = select_cohort(cdm.cohort, cohort_id).agg(
         F.approx_count_distinct("subject_id", rsd).alias("person_count")
@@ -259,8 +263,7 @@ def incidence_series(stratified: DataFrame) -> DataFrame:
 
     ``incidence_per_1000`` is the incidence times 1,000 (NULL stays NULL). Strata with a NULL decile
     have no panel and are left out. ``panel`` numbers the deciles present from 1 without gaps, and
-    ``year_min``/``year_max`` span all strata. The decile list is tiny and broadcast after a size
-    check; the year range enters as scalar subqueries. No window spans the whole result.
+    ``year_min``/``year_max`` span all strata. The year range enters as scalar subqueries. No window spans the whole result.
     """
     rows = stratified.where(F.col("age_decile").isNotNull())
     deciles = rows.select("age_decile").distinct()
@@ -269,7 +272,7 @@ def incidence_series(stratified: DataFrame) -> DataFrame:
         F.dense_rank().over(Window.orderBy("age_decile")).alias("panel"),
     )
     bounds = stratified.agg(F.min("index_year").alias("lo"), F.max("index_year").alias("hi"))
-    return rows.join(broadcast_if_small(panels), "age_decile").select(
+    return rows.join(panels, "age_decile").select(
         F.col("panel").cast("int").alias("panel"),
         "age_decile",
         "gender",

@@ -56,7 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="epistrata-")
-        spark.conf.set("spark.checkpoint.dir", local)
         spark.sparkContext.setCheckpointDir(local)
         return local
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -69,9 +68,8 @@ def new_work_dir(spark: SparkSession, kind: str) -> str:
 
 # Input bytes per initial shuffle partition. The analyses read a few columns of each table and
 # combine map-side, so shuffles carry far less than the input; adaptive execution then coalesces
-# the partitions to its advisory size. The cap keeps map-status tracking manageable.
+# the partitions to its advisory size.
 INPUT_BYTES_PER_PARTITION = 1 << 30
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def size_shuffle_partitions(spark: SparkSession, path: str) -> int:
@@ -87,7 +85,7 @@ def size_shuffle_partitions(spark: SparkSession, path: str) -> int:
     size = fs.getContentSummary(root).getLength()
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     current = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-size // INPUT_BYTES_PER_PARTITION))
+    wanted = -(-size // INPUT_BYTES_PER_PARTITION)
     if wanted > current:
         spark.conf.set(key, str(wanted))
         return wanted

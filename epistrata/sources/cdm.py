@@ -114,17 +114,18 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast ``df`` to the declared schema of ``table``, in declared column order.
 
-    Required columns must exist; optional ones missing from the storage become typed NULLs.
+    Names match in any case. Required columns must exist; optional ones missing from the storage
+    become typed NULLs.
     """
     schema = SCHEMAS[table]
-    present = set(df.columns)
+    present = {c.lower(): c for c in df.columns}
     missing = [c for c in REQUIRED[table] if c not in present]
     if missing:
         raise ValueError(f"table {table} lacks required columns {missing}")
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(df[present[field.name]].cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

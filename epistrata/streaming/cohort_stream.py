@@ -86,7 +86,9 @@ def start_complete_table(
 
     def write(batch: DataFrame, epoch: int) -> None:
         previous = latest_version(spark, table_path)
-        if previous is not None and _epoch(previous) == epoch:
+        if previous is not None and _epoch(previous) >= epoch:
+            # Spark needs every batch read, also one replayed after a stop.
+            batch.write.format("noop").mode("overwrite").save()
             return
         target = _snapshot(table_path, epoch)
         batch.write.mode("errorifexists").parquet(target)
@@ -156,7 +158,9 @@ def start_upsert_table(
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         previous = latest_version(spark, table_path)
-        if previous is not None and _epoch(previous) == epoch:
+        if previous is not None and _epoch(previous) >= epoch:
+            # Spark needs every batch read, also one replayed after a stop.
+            batch.write.format("noop").mode("overwrite").save()
             return
         target = _snapshot(table_path, epoch)
         if previous is None:
