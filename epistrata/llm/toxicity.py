@@ -9,6 +9,7 @@ group weighs no more than that of any other.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,9 @@ def word_features(word: bytes) -> list[int]:
     return [xxhash.xxh32_intdigest(f) % BUCKETS for f in (word, *(b"^" + word[:n] for n in BEGINNINGS if len(word) > n))]
 
 
-def _bucket_counts(words: set[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    found, counts = np.unique(np.array([f for w in words for f in word_features(w)], np.int64), return_counts=True)
+def _bucket_counts(features: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of some words' features, and how often each occurs."""
+    found, counts = np.unique(np.fromiter(chain.from_iterable(features), np.int64), return_counts=True)
     return found, counts.astype(float)
 
 
@@ -80,23 +82,26 @@ def fit(texts: list[tuple[set[bytes], int]], fairness: float = 1.0, passes: int
     identity = [t.encode() for t in terms]
     rows = []
     rng = np.random.default_rng(7)
+    of_word = {w: word_features(w) for w in set().union(*(words for words, _ in texts))}
+    buckets = [_bucket_counts([of_word[w] for w in words]) for words, _ in texts]
     spread = np.zeros(BUCKETS, np.int32)
-    for words, _ in texts:
-        spread[_bucket_counts(words)[0]] += 1
-    for words, label in texts:
+    for at, _ in buckets:
+        spread[at] += 1
+    for (words, label), (at, counts) in zip(texts, buckets, strict=True):
         swaps = []
         for term in words.intersection(identity):
             other = identity[rng.integers(len(identity))]
             if other != term:
-                at = np.array(word_features(term) + word_features(other))
-                swaps.append((at, np.repeat([1.0, -1.0], [len(word_features(term)), len(word_features(other))])))
-        at, counts = _bucket_counts(words)
+                gone, come = word_features(term), word_features(other)
+                changed, place = np.unique(gone + come, return_inverse=True)
+                swaps.append((changed, np.bincount(place, np.repeat([1.0, -1.0], [len(gone), len(come)]))))
         common = spread[at] >= least_texts
         rows.append((at[common], counts[common], label, swaps))
 
     def step(at: np.ndarray, slope: np.ndarray) -> None:
-        np.add.at(squares, at, slope**2)
-        np.add.at(weights, at, -rate * slope / np.sqrt(squares[at]))
+        # Buckets are distinct within a step, so plain indexing updates each once.
+        squares[at] += slope**2
+        weights[at] -= rate * slope / np.sqrt(squares[at])
 
     for _ in range(passes):
         for k in rng.permutation(len(rows)):
