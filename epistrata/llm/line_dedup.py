@@ -1,10 +1,10 @@
 """Passages of several lines that repeat across documents, removed from all but the first.
 
 Lines are hashed, and those found in more than one document form runs. Inside a run a rolling hash
-over the last two line hashes sets chunk boundaries, so the same passage is cut alike wherever it
-stands and whatever is around it. Where a chunk also occurs in an earlier document, the lines of its
-run that earlier documents have are a repeated passage. Before anything is removed, lines with equal
-hashes are compared byte by byte.
+over the last two line hashes sets chunk boundaries, and so does a change of the documents that hold
+a line. Neither depends on what surrounds a passage, so it is cut alike wherever it stands. Where a
+chunk also occurs in an earlier document, the lines of its run that earlier documents have are a
+repeated passage. Before anything is removed, lines with equal hashes are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -32,14 +32,20 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.transform(
         _lines(), lambda x: F.struct(F.xxhash64(x).alias("line"), (_spaces(x) + 1).alias("words")))).alias("at", "x")).select(
         "doc_id", "at", "x.line", "x.words")
-    shared = lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    shared = lines.groupBy("line").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+        F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("doc_id"))).alias("holders")).filter("first < last")
     order = Window.partitionBy("doc_id").orderBy("at")
     starts_run = F.coalesce(F.col("at") - F.lag("at").over(order) != 1, F.lit(True))
-    ends_chunk = F.pmod(F.xxhash64(F.lag("line").over(order), "line"), F.lit(CHUNK_LINES)) == 0
+    # A line opens a chunk if the line above it is in other documents than itself.
+    opens = F.col("starts_run") | (F.col("holders") != F.lag("holders").over(order))
+    ends_chunk = ~F.col("opens") & (F.pmod(F.xxhash64(F.lag("line").over(order), "line"), F.lit(CHUNK_LINES)) == 0)
     marked = (
-        lines.join(shared.select("line", "first"), "line")
-        .withColumns({"starts_run": starts_run, "ends_chunk": ends_chunk})
-        .withColumn("starts_chunk", F.col("starts_run") | F.coalesce(F.lag("ends_chunk").over(order), F.lit(True)))
+        lines.join(shared.select("line", "first", "holders"), "line")
+        .withColumn("starts_run", starts_run)
+        .withColumn("opens", F.coalesce(opens, F.lit(True)))
+        .withColumn("ends_chunk", ends_chunk)
+        .withColumn("starts_chunk", F.col("opens") | F.coalesce(F.lag("ends_chunk").over(order), F.lit(True)))
         .withColumns({"run": F.sum(F.col("starts_run").cast("int")).over(order), "chunk": F.sum(F.col("starts_chunk").cast("int")).over(order)})
         .select("doc_id", "run", "chunk", "at", "line", "words", "first")
     )

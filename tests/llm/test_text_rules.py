@@ -29,6 +29,15 @@ def test_passage_stays_in_first_document_only(spark):
     assert found[1].at == 1 and repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passage_beside_another_shared_line_is_found(spark):
+    for _ in range(3):
+        passage, above, below = [line(30), line(30)], line(5), line(5)
+        rows = [(1, [line(9), *passage, line(9)]), (2, [above, *passage, below]), (3, [above, line(9)]), (4, [line(9), below])]
+        docs = spark.createDataFrame([(d, "\n".join(t)) for d, t in rows], "doc_id long, text string")
+        found = {r.doc_id: r.text for r in repeated_passages(docs).collect()}
+        assert found == {d: "\n".join([above, below] if d == 2 else t) for d, t in rows}
+
+
 def test_substituted_benchmark_passage_is_found(spark):
     item = line(30).split()
     changed = [("other" if k in (6, 17, 28) else w) for k, w in enumerate(item)]
