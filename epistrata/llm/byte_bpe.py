@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ class Vocabulary:
     def __init__(self, data: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        # Every id as it stands in a digest.
+        self.names = [str(i) for i in range(max(ranks.values(), default=-1) + 1)]
 
 
 def _vocabulary(spark: SparkSession, path: str) -> Callable[[], Vocabulary]:
@@ -45,7 +47,7 @@ def _vocabulary(spark: SparkSession, path: str) -> Callable[[], Vocabulary]:
 def id_lists(rows: list[list[int]]) -> pa.ListArray:
     """An Arrow column of id lists."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array([i for r in rows for i in r], pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1])))
 
 
 def boundaries(text: str, start: int) -> list[int]:
@@ -141,9 +143,9 @@ def decode_ids(tokens: DataFrame, ranks_path: str) -> DataFrame:
     vocabulary = _vocabulary(tokens.sparkSession, ranks_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary().tokens
+        encoding = vocabulary().encoding
         for batch in batches:
-            data = [b"".join(map(token.__getitem__, ids or ())) for ids in batch["ids"].to_pylist()]
+            data = [encoding.decode_bytes(ids or []) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(data, pa.binary())], ["doc_id", "data"])
 
     return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, data binary")
@@ -154,14 +156,14 @@ def token_digests(tokens: DataFrame, ranks_path: str) -> DataFrame:
     vocabulary = _vocabulary(tokens.sparkSession, ranks_path)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary().tokens
+        encoding, names = vocabulary().encoding, vocabulary().names
         for batch in batches:
             counts, of_ids, of_bytes = [], [], []
             for ids in batch["ids"]:
-                ids = ids.values.to_pylist()
+                ids = ids.values.to_numpy().tolist()
                 counts.append(len(ids))
-                of_ids.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
-                of_bytes.append(hashlib.sha256(b"".join(map(token.__getitem__, ids))).hexdigest())
+                of_ids.append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
+                of_bytes.append(hashlib.sha256(encoding.decode_bytes(ids)).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
