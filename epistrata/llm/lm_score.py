@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from math import exp, log, log1p
+from math import log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,13 @@ CACHED_WORDS = 500_000
 # Taken off each word's count, and given to new words.
 DISCOUNT = 0.75
 LOG10 = log(10)
+# What the 256 bytes are called among the pieces, and the log weight of one that has none.
+BYTES = [f"<{b}>" for b in range(256)]
+IMPOSSIBLE = -1e3
+# A piece's hash is the sum of its characters times these.
+POWERS = [pow(0x9E3779B97F4A7C15, k, 2**64) for k in range(64)]
+# Characters of words whose pieces are held at a time.
+BLOCK_LETTERS = 100_000
 
 
 def initial_weights(model_path: str) -> dict[str, float]:
@@ -38,61 +45,107 @@ def initial_weights(model_path: str) -> dict[str, float]:
     pieces = SentencePieceProcessor(model_file=model_path)
     ranked = {pieces.id_to_piece(i): 1 - pieces.get_score(i) for i in range(pieces.get_piece_size())
               if not pieces.is_control(i) and not pieces.is_unknown(i) and not pieces.is_byte(i) and pieces.get_score(i) > -1e8}
-    raw = {p: 1 / (100 + rank) for p, rank in ranked.items()} | {f"<{b}>": 1e-6 for b in range(256)}
+    raw = {p: 1 / (100 + rank) for p, rank in ranked.items()} | dict.fromkeys(BYTES, 1e-6)
     total = sum(raw.values())
     return {p: log(x / total) for p, x in raw.items()}
 
 
 class Lattice:
-    """Probabilities of words under piece weights."""
+    """Probabilities of words under piece weights, found for many words at a time.
 
-    def __init__(self, weights: dict[str, float]):
-        self.weights, self.longest = weights, max(map(len, weights))
-
-    def arcs(self, word: str) -> list[list[tuple[int, str, float]]]:
-        """For each end in the marked word, the pieces that lead there: start, piece, log weight.
+    The pieces within all words are looked up by a 64-bit hash. The recursions then go through the
+    words side by side, one character at a time.
+    """
 
-        A character without a piece of its own is spelled in bytes.
+    def __init__(self, weights: dict[str, float]):
+        pieces = [p for p in weights if p not in BYTES]
+        hashes = np.array([sum((ord(c) + 1) * POWERS[k] for k, c in enumerate(p)) % 2**64 for p in pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.longest = hashes[order], max(map(len, pieces))
+        self.names = [pieces[k] for k in order] + BYTES
+        self.weights = np.array([weights.get(p, IMPOSSIBLE) for p in self.names])
+
+    def _pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces that end at each character of the marked words, by their length.
+
+        Returns their numbers, the weights by number, the length of each word, and the characters
+        that have no piece of their own. These are spelled in bytes and numbered after the pieces.
         """
-        text, weights = MARK + word, self.weights
-        found: list[list[tuple[int, str, float]]] = [[]]
-        for end in range(1, len(text) + 1):
-            here = [(start, text[start:end], w) for start in range(max(0, end - self.longest), end)
-                    if (w := weights.get(text[start:end])) is not None]
-            if not here or here[-1][0] != end - 1:
-                here.append((end - 1, "", sum(weights[f"<{b}>"] for b in text[end - 1].encode())))
-            found.append(here)
-        return found
-
-    @staticmethod
-    def forward(arcs: list[list[tuple[int, str, float]]]) -> list[float]:
-        """Log of the summed probability of all ways to reach each position."""
-        reach = [0.0]
-        for here in arcs[1:]:
-            ways = [reach[start] + w for start, _, w in here]
-            top = max(ways)
-            reach.append(top if len(ways) == 1 else top + log(sum(exp(w - top) for w in ways)))
-        return reach
-
-    def log_probability(self, word: str) -> float:
-        return self.forward(self.arcs(word))[-1]
-
-    def expected_pieces(self, word: str, into: Counter) -> None:
-        """Add the pieces that the word is expected to use."""
-        arcs = self.arcs(word)
-        reach = self.forward(arcs)
-        share = [0.0] * len(arcs)
-        share[-1] = 1.0
-        for end in range(len(arcs) - 1, 0, -1):
-            if share[end]:
-                for start, piece, w in arcs[end]:
-                    part = share[end] * exp(reach[start] + w - reach[end])
-                    share[start] += part
-                    if piece:
-                        into[piece] += part
-                    else:
-                        for b in (MARK + word)[start].encode():
-                            into[f"<{b}>"] += part
+        text = "".join([MARK + w for w in words])
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        found = np.full((len(codes), self.longest), -1, np.int32)
+        hashes, letters = np.zeros(len(codes), np.uint64), codes.astype(np.uint64) + np.uint64(1)
+        for k in range(min(self.longest, int(lengths.max()))):
+            hashes = hashes[: len(codes) - k] + letters[k:] * np.uint64(POWERS[k])
+            inside = np.flatnonzero(place[k:] >= k)
+            at = np.minimum(np.searchsorted(self.hashes, hashes[inside]), len(self.hashes) - 1)
+            known = self.hashes[at] == hashes[inside]
+            found[inside[known] + k, k] = at[known]
+        alone = np.flatnonzero(found[:, 0] < 0)
+        spelled, number = np.unique(codes[alone], return_inverse=True)
+        found[alone, 0] = len(self.names) + number
+        of_bytes = self.weights[len(self.hashes):]
+        by_byte = [of_bytes[list(chr(c).encode())].sum() for c in spelled]
+        return found, np.concatenate([self.weights, by_byte, [-np.inf]]), lengths, spelled
+
+    def _steps(self, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each place in the words: characters there, positions after them, and those their pieces start from."""
+        order = np.argsort(-lengths, kind="stable")
+        starts, falling = (np.cumsum(lengths) - lengths)[order], -lengths[order]
+        for place in range(int(lengths.max())):
+            here = np.searchsorted(falling, -place, "left")
+            at = starts[:here] + place
+            # Each word has one position more than it has characters.
+            after = at + order[:here] + 1
+            yield at, after, after[:, None] - np.arange(1, min(place + 1, self.longest) + 1)
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Log of the summed probability of all ways to write each word."""
+        parts = [self._forward(*self._pieces(block)[:3]) for block in blocks(words)]
+        return np.concatenate([reach[ends] for reach, ends in parts]) if parts else np.empty(0)
+
+    def _forward(self, found: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log of the summed probability of all ways to reach each position, and the words' last positions."""
+        reach = np.zeros(len(found) + len(lengths))
+        for at, after, before in self._steps(lengths):
+            ways = reach[before] + weights[found[at, : before.shape[1]]]
+            top = ways.max(axis=1)
+            reach[after] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
+        return reach, np.cumsum(lengths + 1) - 1
+
+    def expected_uses(self, words: list[str]) -> np.ndarray:
+        """How often the words are expected to use each of ``names``."""
+        uses = np.zeros(len(self.names))
+        for block in blocks(words):
+            found, weights, lengths, spelled = self._pieces(block)
+            reach, ends = self._forward(found, weights, lengths)
+            share = np.zeros(len(reach))
+            share[ends] = 1.0
+            in_block = np.zeros(len(weights))
+            for at, after, before in reversed(list(self._steps(lengths))):
+                pieces = found[at, : before.shape[1]]
+                part = share[after, None] * np.exp(reach[before] + weights[pieces] - reach[after, None])
+                share[before] += part
+                np.add.at(in_block, pieces[pieces >= 0], part[pieces >= 0])
+            uses += in_block[: len(uses)]
+            for c, n in zip(spelled, in_block[len(uses):], strict=False):
+                np.add.at(uses, [len(self.hashes) + b for b in chr(c).encode()], n)
+        return uses
+
+
+def blocks(words: list[str]) -> Iterator[list[str]]:
+    """``words`` in order, in lists of about ``BLOCK_LETTERS`` characters; a longer word is one by itself."""
+    block, letters = [], 0
+    for word in words:
+        if block and letters + len(word) > BLOCK_LETTERS:
+            yield block
+            block, letters = [], 0
+        block.append(word)
+        letters += len(word) + 1
+    if block:
+        yield block
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -128,12 +181,11 @@ def fit_weights(words: DataFrame, weights: dict[str, float], passes: int = 1) ->
         lattice = once_per_process(words.sparkSession, Lattice, weights)
 
         def expect(batches: Iterator[pa.RecordBatch], lattice=lattice) -> Iterator[pa.RecordBatch]:
-            pieces: Counter = Counter()
-            for batch in batches:
-                for word in batch["word"].to_pylist():
-                    lattice().expected_pieces(word, pieces)
+            uses = sum(lattice().expected_uses(batch["word"].to_pylist()) for batch in batches)
+            used = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(pieces), pa.string()), pa.array(pieces.values(), pa.float64())], ["piece", "uses"])
+                [pa.array([lattice().names[k] for k in used], pa.string()), pa.array(np.atleast_1d(uses)[used], pa.float64())],
+                ["piece", "uses"])
 
         uses = dict(words.select("word").mapInArrow(expect, "piece string, uses double")
                     .groupBy("piece").agg(F.sum("uses")).collect())
@@ -150,15 +202,11 @@ def _word_scores(counts: DataFrame, weights: dict[str, float], tokens: int, dist
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
-            for word, count in zip(batch["word"].to_pylist(), batch["count"].to_pylist(), strict=True):
-                p = new_words + lattice().log_probability(word)
-                if count:
-                    whole = log((count - DISCOUNT) / (tokens + 2))
-                    p = max(p, whole) + log1p(exp(-abs(p - whole)))
-                scores.append(p / LOG10)
-            base = np.log10(batch["count"].to_numpy() + 1.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(scores, pa.float64())], [*batch.schema.names, "base", "score"])
+            counts, scores = batch["count"].to_numpy(), new_words + lattice().log_probabilities(batch["word"].to_pylist())
+            seen = counts > 0
+            scores[seen] = np.logaddexp(scores[seen], np.log((counts[seen] - DISCOUNT) / (tokens + 2)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.log10(counts + 1.0)), pa.array(scores / LOG10)], [*batch.schema.names, "base", "score"])
 
     return counts.select("word", "count").mapInArrow(score, "word string, count long, base double, score double")
 

@@ -35,7 +35,34 @@ def test_swapped_terms_pull_their_weights_together():
 def test_lattice_sums_all_segmentations():
     lattice = Lattice({"▁": math.log(0.1), "▁a": math.log(0.2), "a": math.log(0.3), "b": math.log(0.1), "ab": math.log(0.05)})
     by_hand = 0.1 * 0.3 * 0.1 + 0.1 * 0.05 + 0.2 * 0.1
-    assert math.isclose(math.exp(lattice.log_probability("ab")), by_hand)
+    assert math.isclose(math.exp(lattice.log_probabilities(["ab"])[0]), by_hand)
+
+
+def test_lattice_against_every_segmentation_one_by_one():
+    pieces = {"▁": 0.1, "▁a": 0.2, "a": 0.1, "b": 0.1, "ab": 0.05, "ba": 0.1, "aba": 0.04, "▁▁": 0.01}
+    weights = {p: math.log(x) for p, x in pieces.items()} | {f"<{b}>": math.log(0.001) for b in range(256)}
+
+    def ways(text):
+        """Every list of pieces that spells the text; a character without a piece is spelled in bytes."""
+        if not text:
+            yield []
+        for end in range(1, len(text) + 1):
+            piece = text[:end]
+            first = [piece] if piece in pieces else [f"<{b}>" for b in piece.encode()] if end == 1 else None
+            if first:
+                yield from (first + rest for rest in ways(text[end:]))
+
+    words = ["ab", "", "abababa", "é", "aéb", "b" * 9, "▁", "a\0", "ab"]
+    lattice, uses = Lattice(weights), {}
+    for word, found in zip(words, lattice.log_probabilities(words), strict=True):
+        chances = [(way, math.exp(sum(weights[p] for p in way))) for way in ways("▁" + word)]
+        total = sum(p for _, p in chances)
+        assert math.isclose(math.exp(found), total)
+        for way, p in chances:
+            for piece in way:
+                uses[piece] = uses.get(piece, 0) + p / total
+    expected = dict(zip(lattice.names, lattice.expected_uses(words), strict=True))
+    assert all(math.isclose(n, uses.get(piece, 0), abs_tol=1e-12) for piece, n in expected.items())
 
 
 def test_scores_of_odd_texts(spark):
