@@ -8,8 +8,8 @@ group weighs no more than that of any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +43,6 @@ def word_features(word: bytes) -> list[int]:
     return [xxhash.xxh32_intdigest(f) % BUCKETS for f in (word, *(b"^" + word[:n] for n in BEGINNINGS if len(word) > n))]
 
 
-def _bucket_counts(features: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of some words' features, and how often each occurs."""
-    found, counts = np.unique(np.fromiter(chain.from_iterable(features), np.int64), return_counts=True)
-    return found, counts.astype(float)
-
-
 class Model:
     """Weights of the buckets and a bias; the score of a text is their sum through a logistic curve."""
 
@@ -67,36 +61,51 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def fit(texts: list[tuple[set[bytes], int]], fairness: float = 1.0, passes: int = 12, rate: float = 0.1,
+def fit(texts: Iterable[tuple[Collection[bytes], int]], fairness: float = 1.0, passes: int = 12, rate: float = 0.1,
         decay: float = 1e-4, least_texts: int = 5, terms: list[str] = IDENTITY_TERMS) -> tuple[np.ndarray, float]:
-    """Weights and bias fitted to ``(words, label)``; ``fairness`` weighs the swapped-term penalty.
+    """Weights and bias fitted to ``(words, label)``; ``fairness`` weighs the swapped-term penalty. The words of a text are distinct.
 
     Words and beginnings in fewer than ``least_texts`` texts are left out, as they would be learnt by heart.
     Without texts, or with one label only, nothing can be told apart: all weights stay 0 and the bias
     follows the label.
     """
     weights, squares, bias, bias_squares = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8), 0.0, 1e-8
-    labels = {label for _, label in texts}
+    identity = [t.encode() for t in terms]
+    # Each distinct word is held once, with a row of features; texts are arrays of word numbers.
+    numbers, features, numbered = {}, array("i"), []
+    for words, label in texts:
+        for word in words:
+            if word not in numbers:
+                numbers[word] = len(numbers)
+                found = word_features(word)
+                features.extend(found + [-1] * (1 + len(BEGINNINGS) - len(found)))
+        numbered.append((np.fromiter(map(numbers.__getitem__, words), np.int32), label, sorted(set(identity).intersection(words))))
+    labels = {label for _, label, _ in numbered}
     if len(labels) < 2:
         return weights, 3.0 if labels == {1} else -3.0
-    identity = [t.encode() for t in terms]
+    of_word = np.array(features, np.int32).reshape(len(numbers), -1)
+
+    def bucket_counts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct buckets of some words' features, and how often each occurs."""
+        found = of_word[words]
+        return np.unique(found[found >= 0], return_counts=True)
+
+    spread = np.zeros(BUCKETS, np.int32)
+    for words, *_ in numbered:
+        spread[bucket_counts(words)[0]] += 1
     rows = []
     rng = np.random.default_rng(7)
-    of_word = {w: word_features(w) for w in set().union(*(words for words, _ in texts))}
-    buckets = [_bucket_counts([of_word[w] for w in words]) for words, _ in texts]
-    spread = np.zeros(BUCKETS, np.int32)
-    for at, _ in buckets:
-        spread[at] += 1
-    for (words, label), (at, counts) in zip(texts, buckets, strict=True):
+    for words, label, mentioned in numbered:
         swaps = []
-        for term in words.intersection(identity):
+        for term in mentioned:
             other = identity[rng.integers(len(identity))]
             if other != term:
                 gone, come = word_features(term), word_features(other)
                 changed, place = np.unique(gone + come, return_inverse=True)
                 swaps.append((changed, np.bincount(place, np.repeat([1.0, -1.0], [len(gone), len(come)]))))
+        at, counts = bucket_counts(words)
         common = spread[at] >= least_texts
-        rows.append((at[common], counts[common], label, swaps))
+        rows.append((at[common], counts[common].astype(np.float32), label, swaps))
 
     def step(at: np.ndarray, slope: np.ndarray) -> None:
         # Buckets are distinct within a step, so plain indexing updates each once.
@@ -138,7 +147,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, limit: int = FITTED_TEXTS)
         .collect()
     )
     rows.sort(key=lambda r: (r.doc_id, r.toxic, bytes(r.words)))
-    return fit([(set(bytes(r.words).split()), r.toxic) for r in rows])
+    return fit((bytes(r.words).split(), r.toxic) for r in rows)
 
 
 def score_texts(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
