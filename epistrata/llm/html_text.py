@@ -1,9 +1,10 @@
 """Main text of web pages, found in the slots of the template that the pages of a host share.
 
-Tags that occur equally often on every page of a host, page by page, form an equivalence class: they
-were written by one part of the host's template. Classes that most pages have make up the template;
-all other tags are markup of the page's own text. The template's tags cut a page into slots. Slots
-inside its article, but not inside navigation, adverts, forms and the like, hold the main text.
+An element's place is its path of names from the root, told apart from siblings of the same name by its
+order. Places that most pages of a host have are its template, nested as their elements are. A slot
+that holds the same few texts on all these pages was written by the template: a menu, a sidebar, a
+notice. Text that differs from page to page is main text. Names help where they say more: an article
+that differs holds all of the main text, and navigation, adverts, forms and the like hold none.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistrata.llm.tables import read_table
+from epistrata.llm.tables import read_table, saved
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?[a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
@@ -34,8 +36,12 @@ MAIN_ELEMENTS = ["article", "main"]
 # Elements within a line of text; all others begin and end a block.
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Share of a host's pages, in percent, that a template's class must occur on.
-TEMPLATE_PAGES = 50
+# Elements that one of the same group ends if it was left open; any block ends a paragraph.
+LEFT_OPEN = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr", "option": "option"}
+# Share of a host's pages, in percent, that a place of its template must occur on, and how many at least.
+TEMPLATE_PAGES, LEAST_PAGES = 50, 3
+# Distinct texts per 100 distinct pages up to which a slot repeats itself.
+REPEATED_TEXTS = 50
 
 
 def _name(match: re.Match) -> str | None:
@@ -46,9 +52,54 @@ def _name(match: re.Match) -> str | None:
     return match[2].lower() + ("." + names if names else "")
 
 
-def tags_of(page: str) -> Counter:
-    """How often each tag occurs on a page."""
-    return Counter(n for m in TAG.finditer(page) if (n := _name(m)))
+def elements(tags: list[str | None]) -> list[tuple[int, str, int, int]]:
+    """``(place, name, first, last)`` of every element that isn't inline, the whole page first.
+
+    ``tags`` are a page's tags in order. The element holds the texts before its tags ``first`` to ``last``.
+    """
+    found = []
+    stack = [(0, "", 0, Counter())]
+    is_open: Counter = Counter()
+
+    def close(at: int) -> None:
+        place, name, first, _ = stack.pop()
+        is_open[name.partition(".")[0]] -= 1
+        found.append((place, name, first, at))
+
+    for at, name in enumerate(tags):
+        element = name.partition(".")[0] if name else ""
+        if not element or element.lstrip("/") in INLINE or element in VOID:
+            continue
+        if element.startswith("/"):
+            while is_open[element[1:]]:
+                last = stack[-1][1].partition(".")[0]
+                close(at)
+                if last == element[1:]:
+                    break
+            continue
+        above = stack[-1][1].partition(".")[0]
+        if above == "p" or (above in LEFT_OPEN and LEFT_OPEN[above] == LEFT_OPEN.get(element)):
+            close(at)
+        place, _, _, names = stack[-1]
+        names[name] += 1
+        stack.append((xxhash.xxh3_64_intdigest(f"{place} {name} {names[name]}") >> 1, name, at + 1, Counter()))
+        is_open[element] += 1
+    while stack:
+        close(len(tags))
+    return found[::-1]
+
+
+def slot_texts(page: str) -> list[tuple[int, str, int]]:
+    """``(place, name, text)`` of every element that holds text, its text as a hash."""
+    tags, sums, at = [], [0], 0
+    for match in TAG.finditer(page):
+        text = " ".join(page[at : match.start()].split())
+        sums.append(sums[-1] + (xxhash.xxh3_64_intdigest(text) if text else 0))
+        tags.append(_name(match))
+        at = match.end()
+    text = " ".join(page[at:].split())
+    sums.append(sums[-1] + (xxhash.xxh3_64_intdigest(text) if text else 0))
+    return [(place, name, (sums[last + 1] - sums[first]) % 2**63) for place, name, first, last in elements(tags) if sums[last + 1] > sums[first]]
 
 
 def _is_aside(tag: str) -> bool:
@@ -56,28 +107,43 @@ def _is_aside(tag: str) -> bool:
     return element in ASIDE_ELEMENTS or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def main_text(page: str, template: set[str]) -> str:
-    """The main text of a page whose host uses the template tags ``template``.
+def _covered(spans: list[tuple[int, str, int, int]], n_tags: int) -> list[bool]:
+    """For each of a page's texts, whether one of the elements ``spans`` holds it."""
+    steps = [0] * (n_tags + 2)
+    for _, _, first, last in spans:
+        steps[first] += 1
+        steps[last + 1] -= 1
+    return [n > 0 for n in accumulate(steps)]
+
 
-    Blocks are joined by one space, and so is white space inside them. Without an article or main
-    element in the template or the page, all slots outside of asides count.
+def main_text(page: str, repeated: set[int], regions: set[str]) -> str:
+    """The main text of a page whose host repeats itself at the places ``repeated``.
+
+    ``regions`` are the names of the article and main elements of the host's template. Blocks are joined
+    by one space, and so is white space inside them. Without such an element in the template or the
+    page, all other slots outside of asides count.
     """
     tags = [(m, _name(m)) for m in TAG.finditer(page)]
-    present = {n.partition(".")[0] for _, n in tags if n}
-    of_template = {n.partition(".")[0] for n in template}
+    repeats = [e for e in elements([n for _, n in tags]) if e[0] in repeated] if repeated else []
+    # By the number of the tag that follows a text: whether the template wrote it.
+    is_template = _covered([e for e in repeats if e[1].partition(".")[0] in MAIN_ELEMENTS], len(tags))
+    present = {n.partition(".")[0] for k, (_, n) in enumerate(tags) if n and not n.startswith("/") and not is_template[k + 1]}
+    of_template = {n.partition(".")[0] for n in regions}
     # An element of the template comes before one that only this page has.
     main = next((e for known in (of_template & present, present) for e in MAIN_ELEMENTS if e in known), None)
+    if main is None:
+        is_template = _covered(repeats, len(tags))
     found: list[str] = []
     at, depth, aside, aside_depth = 0, 0 if main else 1, None, 0
-    for match, name in tags:
-        if depth and aside is None:
+    for k, (match, name) in enumerate(tags):
+        if depth and aside is None and not is_template[k]:
             found.append(page[at : match.start()])
         at = match.end()
         if name is None:
             continue
         element = name.partition(".")[0]
         closes, element = element.startswith("/"), element.lstrip("/")
-        if element == main and (aside is None or name in template or closes):
+        if element == main and (aside is None or name in regions or closes):
             # The template's next region ends an aside that was never closed.
             depth, aside = max(0, depth + (-1 if closes else 1)), None
         elif aside is not None:
@@ -87,43 +153,45 @@ def main_text(page: str, template: set[str]) -> str:
             aside, aside_depth = element, 1
         if element not in INLINE:
             found.append(" ")
-    if depth and aside is None:
+    if depth and aside is None and not is_template[len(tags)]:
         found.append(page[at:])
     return " ".join(html.unescape("".join(found)).split())
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)`` of ``pages(host, html)``: the tags in classes that most of its pages have.
+    """``(host, repeated, regions)`` of ``pages(host, html)``: where the host's template repeats its text,
+    and the names of the template's article and main elements that hold other text.
 
-    A tag's occurrences over all pages of a host are added up as one number, made of its count on each
-    page and the page's hash, so tags are in one class if their numbers agree. What is shuffled is one row
-    for each host, tag and task.
+    Distinct texts are counted by sketches, so what is shuffled is one row for each host, place and task.
+    Copies of a page don't make its text a template's: texts are compared with the host's distinct pages.
     """
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str], list[int]] = {}
+            counts: Counter = Counter()
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                code = xxhash.xxh3_64_intdigest(page or "") >> 24
-                for tag, count in tags_of(page or "").items():
-                    entry = sums.setdefault((host, tag), [0, 0])
-                    entry[0] += 1
-                    entry[1] += code * count
-                entry = sums.setdefault((host, ""), [0, 0])
-                entry[0] += 1
+                for place, name, text in slot_texts(page or ""):
+                    counts[host, place, name if name.partition(".")[0] in MAIN_ELEMENTS else "", text] += 1
+            columns = list(zip(*counts, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.string()),
-                 pa.array([v[0] for v in sums.values()], pa.int64()), pa.array([str(v[1]) for v in sums.values()], pa.string())],
-                ["host", "tag", "pages", "vector"])
+                [pa.array(c, t) for c, t in zip([*columns, counts.values()], [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()], strict=True)],
+                ["host", "place", "name", "text", "pages"])
 
-    tags = (
-        pages.select("host", "html").mapInArrow(occurrences, "host string, tag string, pages long, vector string")
-        .groupBy("host", "tag").agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"))
+    places = (
+        pages.select("host", "html").mapInArrow(slots, "host string, place long, name string, text long, pages long")
+        .groupBy("host", "place", "name").agg(F.sum("pages").alias("pages"), F.approx_count_distinct("text", 0.1).alias("texts"))
+    )
+    places = saved(places, "page_slots")
+    # The whole page is the place 0.
+    whole = places.filter("place = 0").select("host", F.col("pages").alias("all_pages"), F.col("texts").alias("all_texts"))
+    is_repeated = (F.col("all_texts") >= LEAST_PAGES) & (
+        F.col("texts") * F.col("all_pages") * 100 <= F.col("pages") * F.col("all_texts") * REPEATED_TEXTS)
+    return (
+        places.filter("place <> 0").join(whole, "host")
+        .filter((F.col("pages") >= LEAST_PAGES) & (F.col("pages") * 100 >= F.col("all_pages") * TEMPLATE_PAGES))
+        .withColumn("is_repeated", is_repeated).filter("is_repeated or name <> ''")
+        .groupBy("host").agg(F.array_sort(F.collect_set(F.when(F.col("is_repeated"), F.col("place")))).alias("repeated"),
+                             F.array_sort(F.collect_set(F.when(~F.col("is_repeated"), F.col("name")))).alias("regions"))
     )
-    total = tags.filter("tag = ''").select("host", F.col("pages").alias("all_pages"))
-    classes = tags.filter("tag <> ''").groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_set("tag").alias("tags"))
-    # A part of a template opens and closes something; a lone tag is no class.
-    valid = classes.join(total, "host").filter((F.size("tags") > 1) & (F.col("pages") * 100 >= F.col("all_pages") * TEMPLATE_PAGES))
-    return valid.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("tags"))).alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -136,14 +204,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", set(template or ())) for page, template in
-                     zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
+            texts = [main_text(page or "", set(repeated or ()), set(regions or ())) for page, repeated, regions in
+                     zip(*(batch[c].to_pylist() for c in ("html", "repeated", "regions")), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return hosts.join(host_templates(hosts), "host", "left").select(
-        F.col("page_id").cast("long"), "url", "html", "template").mapInArrow(
+    # Written first, so that the pages of a large host can be spread over tasks.
+    templates = saved(host_templates(hosts), "page_templates")
+    return hosts.join(templates, "host", "left").select(
+        F.col("page_id").cast("long"), "url", "html", "repeated", "regions").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -40,3 +40,19 @@ def test_main_text_of_pages(spark):
     assert all(found[k].text == f"Head One bold & two three end {k}" for k in range(4))
     assert found[10].text == found[11].text == "" and found[12].text == "only text" and found[13].text.endswith("three cut")
     assert found[12].n_chars == 9
+
+
+def test_template_text_is_found_by_its_repetition(spark):
+    # Made-up pages without an article, whose menus and notices have names that say nothing.
+    page = ("<html><body><div class='x1'><ul><li><a>Start</a><li><a>Prices</a></ul></div><div><p>We use your data.</p></div>"
+            "<div class='x2'><h1>Title %s</h1><p>Text %s<p>More %s</div><div class='x3'>Call us<div>now</div></div></body></html>")
+    pages = [(k, f"http://a.example/{k}", page % (k, k, k)) for k in range(6)]
+    # Copies of one page say nothing about the template.
+    pages += [(k, f"http://b.example/{k}", "<body><div><p>the same text</p></div></body>") for k in range(10, 15)]
+    # The article is the template's, the story the page's own.
+    card = "<body><article>Our best offers</article><div>Story %s</div></body>"
+    pages += [(k, f"http://c.example/{k}", card % k) for k in range(20, 25)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == f"Title {k} Text {k} More {k}" for k in range(6))
+    assert all(found[k] == "the same text" for k in range(10, 15))
+    assert all(found[k] == f"Story {k}" for k in range(20, 25))
