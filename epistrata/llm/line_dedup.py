@@ -1,10 +1,9 @@
 """Passages of several lines that repeat across documents, removed from all but the first.
 
-Lines are hashed, and those found in more than one document form runs. Inside a run a rolling hash
-over the last two line hashes sets chunk boundaries, and so does a change of the documents that hold
-a line. Neither depends on what surrounds a passage, so it is cut alike wherever it stands. Where a
-chunk also occurs in an earlier document, the lines of its run that earlier documents have are a
-repeated passage. Before anything is removed, lines with equal hashes are compared byte by byte.
+Lines are hashed, and so is every line together with the one above it. A passage goes on from line to
+line while an earlier document has the same two lines next to each other, so it begins and ends where
+the copied text does, whatever stands around it in either document. Before anything is removed, lines
+with equal hashes are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from epistrata.llm.tables import read_table, saved
 
-# Words that a repeated passage has at least, and one in how many lines ends a chunk.
-PASSAGE_WORDS, CHUNK_LINES = 50, 4
+# Words that a repeated passage has at least.
+PASSAGE_WORDS = 50
 
 
 def _lines() -> Column:
@@ -27,34 +26,26 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, run, at, line, words, first)``: lines in runs that hold a chunk of an earlier document."""
-    lines = docs.select("doc_id", F.posexplode(F.transform(
-        _lines(), lambda x: F.struct(F.xxhash64(x).alias("line"), (_spaces(x) + 1).alias("words")))).alias("at", "x")).select(
-        "doc_id", "at", "x.line", "x.words")
-    shared = lines.groupBy("line").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-        F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("doc_id"))).alias("holders")).filter("first < last")
+def _repeated_lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, passage, at, line, words, first)``: lines of passages that earlier documents have."""
+    hashed = docs.select("doc_id", F.transform(
+        _lines(), lambda x: F.struct(F.xxhash64(x).alias("line"), (_spaces(x) + 1).alias("words"))).alias("found"))
+    # The first line has none above it; the document's id in its place makes a pair that no other document has.
+    lines = hashed.select("doc_id", "found", F.posexplode("found").alias("at", "x")).select(
+        "doc_id", "at", "x.line", "x.words",
+        F.xxhash64(F.coalesce(F.get("found", F.col("at") - 1)["line"], F.col("doc_id")), "x.line").alias("pair"))
+    shared = lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    marked = saved(lines.join(shared.select("line", "first"), "line"), "repeated_lines")
+    pairs = marked.groupBy("pair").agg(F.min("doc_id").alias("pair_first"), F.max("doc_id").alias("pair_last")).filter("pair_first < pair_last")
     order = Window.partitionBy("doc_id").orderBy("at")
-    starts_run = F.coalesce(F.col("at") - F.lag("at").over(order) != 1, F.lit(True))
-    # A line opens a chunk if the line above it is in other documents than itself.
-    opens = F.col("starts_run") | (F.col("holders") != F.lag("holders").over(order))
-    ends_chunk = ~F.col("opens") & (F.pmod(F.xxhash64(F.lag("line").over(order), "line"), F.lit(CHUNK_LINES)) == 0)
-    marked = (
-        lines.join(shared.select("line", "first", "holders"), "line")
-        .withColumn("starts_run", starts_run)
-        .withColumn("opens", F.coalesce(opens, F.lit(True)))
-        .withColumn("ends_chunk", ends_chunk)
-        .withColumn("starts_chunk", F.col("opens") | F.coalesce(F.lag("ends_chunk").over(order), F.lit(True)))
-        .withColumns({"run": F.sum(F.col("starts_run").cast("int")).over(order), "chunk": F.sum(F.col("starts_chunk").cast("int")).over(order)})
-        .select("doc_id", "run", "chunk", "at", "line", "words", "first")
+    goes_on = (F.col("at") - F.lag("at").over(order) == 1) & (F.col("pair_first") < F.col("doc_id"))
+    return (
+        marked.filter("first < doc_id").join(pairs.select("pair", "pair_first"), "pair", "left")
+        .withColumn("starts", F.when(goes_on, 0).otherwise(1))
+        .withColumn("passage", F.sum("starts").over(order))
+        .withColumn("passage_words", F.sum("words").over(Window.partitionBy("doc_id", "passage"))).filter(F.col("passage_words") >= least_words)
+        .select("doc_id", "passage", "at", "line", "words", "first")
     )
-    marked = saved(marked, "repeated_lines")
-    chunks = marked.groupBy("doc_id", "run", "chunk").agg(F.sort_array(F.collect_list(F.struct("at", "line"))).alias("lines")).select(
-        "doc_id", "run", F.xxhash64("lines.line").alias("id"))
-    earliest = chunks.groupBy("id").agg(F.min("doc_id").alias("earliest"))
-    runs = chunks.join(earliest, "id").filter("earliest < doc_id").select("doc_id", "run").distinct()
-    return marked.join(runs, ["doc_id", "run"]).select("doc_id", "run", "at", "line", "words", "first")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -65,16 +56,16 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     or under one repeated id, are no repeats across documents. Texts that lose nothing stay as they
     are, null and empty ones too; from others blank lines also go. Rows without an id stay as they are.
     """
-    marks = saved(_repeated_lines(docs.filter("doc_id is not null").select("doc_id", "text")), "repeated_passages")
+    marks = saved(_repeated_lines(docs.filter("doc_id is not null").select("doc_id", "text"), least_words), "repeated_passages")
     # Of each marked line and of the one it repeats, the text: equal hashes must mean equal bytes.
-    sources = marks.filter("first < doc_id").select("line", F.col("first").alias("doc_id")).distinct()
+    sources = marks.select("line", F.col("first").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     marked_docs = marks.select("doc_id").union(sources.select("doc_id")).distinct()
     compared = texts.join(marked_docs, "doc_id", "left_semi").select(F.explode(_lines()).alias("text")).withColumn(
         "line", F.xxhash64("text")).groupBy("line").agg((F.min("text") != F.max("text")).alias("differs")).filter("differs")
     by_doc = saved(
-        marks.filter("first < doc_id").join(compared, "line", "left_anti")
-        .groupBy("doc_id", "run").agg(F.sum("words").alias("words"), F.collect_list("at").alias("at"))
+        marks.join(compared, "line", "left_anti")
+        .groupBy("doc_id", "passage").agg(F.sum("words").alias("words"), F.collect_list("at").alias("at"))
         .filter(F.col("words") >= least_words)
         .groupBy("doc_id").agg(F.sum("words").alias("gone_words"), F.flatten(F.collect_list("at")).alias("gone")),
         "removed_lines")

@@ -38,6 +38,22 @@ def test_passage_beside_another_shared_line_is_found(spark):
         assert found == {d: "\n".join([above, below] if d == 2 else t) for d, t in rows}
 
 
+def test_passages_around_an_inserted_line_are_found(spark):
+    for _ in range(3):
+        above, below, new = [line(30), line(30)], [line(60)], line(9)
+        twice = line(70)
+        rows = [(1, [*above, *below]), (2, [*above, new, *below]), (3, [twice, twice]), (4, [line(9), twice])]
+        docs = spark.createDataFrame([(d, "\n".join(t)) for d, t in rows], "doc_id long, text string")
+        found = {r.doc_id: r.text for r in repeated_passages(docs).collect()}
+        assert found == {1: "\n".join(rows[0][1]), 2: new, 3: f"{twice}\n{twice}", 4: rows[3][1][0]}
+
+
+def test_lines_of_several_documents_are_no_passage(spark):
+    a, b = line(30), line(30)
+    docs = spark.createDataFrame([(1, f"{a}\n{line(9)}"), (2, f"{b}\n{line(9)}"), (3, f"{a}\n{b}")], "doc_id long, text string")
+    assert all(r.removed_lines == 0 for r in repeated_passages(docs).collect())
+
+
 def test_substituted_benchmark_passage_is_found(spark):
     item = line(30).split()
     changed = [("other" if k in (6, 17, 28) else w) for k, w in enumerate(item)]
