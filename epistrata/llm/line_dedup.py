@@ -15,6 +15,7 @@ from epistrata.llm.tables import read_table, saved
 
 # Words that a repeated passage has at least.
 PASSAGE_WORDS = 50
+WORD = "[^\\x20\\x09-\\x0D]+"
 
 
 def _lines() -> Column:
@@ -22,14 +23,10 @@ def _lines() -> Column:
     return F.filter(F.split("text", "\n"), lambda line: line.rlike("\\S"))
 
 
-def _spaces(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-
-
 def _repeated_lines(docs: DataFrame, least_words: int) -> DataFrame:
     """``(doc_id, passage, at, line, words, first)``: lines of passages that earlier documents have."""
     hashed = docs.select("doc_id", F.transform(
-        _lines(), lambda x: F.struct(F.xxhash64(x).alias("line"), (_spaces(x) + 1).alias("words"))).alias("found"))
+        _lines(), lambda x: F.struct(F.xxhash64(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("found"))
     # The first line has none above it; the document's id in its place makes a pair that no other document has.
     lines = hashed.select("doc_id", "found", F.posexplode("found").alias("at", "x")).select(
         "doc_id", "at", "x.line", "x.words",
@@ -52,7 +49,7 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     """``docs`` with repeated passages of at least ``least_words`` words taken out of ``text``.
 
     All columns are kept, and ``removed_lines`` and ``removed_words`` are added, replacing any of that
-    name; words are counted by the spaces between them. A passage stays in the document with the smallest ``doc_id``; repeats inside one document,
+    name; words are what stands between white space. A passage stays in the document with the smallest ``doc_id``; repeats inside one document,
     or under one repeated id, are no repeats across documents. Texts that lose nothing stay as they
     are, null and empty ones too; from others blank lines also go. Rows without an id stay as they are.
     """

@@ -48,6 +48,12 @@ def test_passages_around_an_inserted_line_are_found(spark):
         assert found == {1: "\n".join(rows[0][1]), 2: new, 3: f"{twice}\n{twice}", 4: rows[3][1][0]}
 
 
+def test_words_between_tabs_are_counted(spark):
+    passage = [line(30).replace(" ", "\t"), line(30).replace(" ", " \t ")]
+    docs = spark.createDataFrame([(d, "\n".join(passage)) for d in (1, 2)], "doc_id long, text string")
+    assert {r.doc_id: r.removed_words for r in repeated_passages(docs).collect()} == {1: 0, 2: 60}
+
+
 def test_lines_of_several_documents_are_no_passage(spark):
     a, b = line(30), line(30)
     docs = spark.createDataFrame([(1, f"{a}\n{line(9)}"), (2, f"{b}\n{line(9)}"), (3, f"{a}\n{b}")], "doc_id long, text string")
