@@ -7,16 +7,17 @@ seeds are looked up in the benchmark's; around each hit both texts are aligned a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistrata.llm.tables import read_table
 
-# 1: the word counts, 0: it may differ. Every mask is SPAN words long.
-MASKS = ["111011001011", "110100110111", "111100101101"]
-SPAN = 12
-# Words compared before and after a seed, and the percentage of compared words that must agree.
-FLANK, PERCENT = 4, 80
+# 1: the word counts, 0: it may differ. Whichever words differ in a passage that is accepted below, one mask fits.
+MASKS = ["1111011", "1110100011", "10011111", "111101001"]
+# Words of a passage, and those compared before and after it; the percentage of them that must agree.
+SPAN, FLANK, PERCENT = 12, 4, 80
+# How far before a seed a passage may begin that it still lies in, with the words around the passage.
+BEFORE = SPAN + FLANK - min(map(len, MASKS))
 # Benchmark words looked for in one pass over the documents, which bounds what is broadcast.
 PASS_WORDS = 100_000
 
@@ -29,14 +30,15 @@ def _word_hashes(table: DataFrame, key: str, *more: str) -> DataFrame:
     return table.filter("text is not null").select(key, F.transform(words, lambda w: F.xxhash64(w)).alias("words"), *more)
 
 
-def _seeds(hashed: DataFrame, key: str, keep: str | None = None) -> DataFrame:
+def _seeds(hashed: DataFrame, key: str, masks: list[str], keep: str | None = None) -> DataFrame:
     """``(key, at, seed)`` for every window and mask; ``keep`` names a column to carry along."""
     kept = [keep] if keep else []
-    windows = hashed.filter(F.size("words") >= SPAN).select(
-        key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("at"))
+    least = min(map(len, masks))
+    windows = hashed.filter(F.size("words") >= least).select(
+        key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - least)).alias("at"))
     seeds = [
-        "xxhash64({}, {})".format(m, ", ".join(f"words[at + {k}]" for k, used in enumerate(mask) if used == "1"))
-        for m, mask in enumerate(MASKS)
+        "xxhash64('{}', {})".format(mask, ", ".join(f"get(words, at + {k})" for k, used in enumerate(mask) if used == "1"))
+        for mask in masks
     ]
     return windows.select(key, "at", *kept, F.expr(f"explode(array({', '.join(seeds)}))").alias("seed"))
 
@@ -45,29 +47,47 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, n_matches, best_percent)`` of documents that hold a passage of a benchmark item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; whole texts are
-    searched. A passage is a seed of 12 words and up to 4 more on either side, as far as the item goes,
-    of which at least 80 % agree in place; the counts are of distinct alignments. Null and empty texts,
-    and texts and items of fewer than 12 words, match nothing. Rows that repeat an id count as one.
+    searched. A passage is 12 words and up to 4 more on either side, as far as the item goes, of which at
+    least 80 % agree in place; an item of fewer than 12 words must be there as a whole. The counts are of
+    distinct alignments. Null and empty texts match nothing. Rows that repeat an id count as one.
     """
-    items = _word_hashes(benchmark, "item_id")
-    size = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    passes = max(1, -(-size // PASS_WORDS))
+    items = _word_hashes(benchmark, "item_id").filter(F.size("words") > 0)
+    n_words = F.size("words")
+    size, short = items.agg(F.sum(n_words), F.collect_set(F.when(n_words < SPAN, n_words))).first()
+    whole = {n: "1" * n for n in sorted(short)}
+    passes = max(1, -(-(size or 0) // PASS_WORDS))
     texts = _word_hashes(docs, "doc_id")
     found = None
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == k)
-        of_items = _seeds(part, "item_id").select("seed", "item_id", F.col("at").alias("item_at")).distinct()
+        of_items = _seeds(part.filter(n_words >= SPAN), "item_id", MASKS)
+        for n, mask in whole.items():
+            of_items = of_items.union(_seeds(part.filter(n_words == n), "item_id", [mask]))
+        of_items = of_items.select("seed", "item_id", F.col("at").alias("item_at")).distinct()
+        # Of the document, only the words around the seed go on.
+        start = F.greatest(F.lit(0), F.col("at") - BEFORE - FLANK)
         # Bounded by PASS_WORDS, however large the benchmark is.
-        hits = _seeds(texts, "doc_id", "words").join(F.broadcast(of_items), "seed").join(
-            F.broadcast(part.select("item_id", F.col("words").alias("item_words"))), "item_id")
-        first, last = F.greatest(F.lit(0), F.col("item_at") - FLANK), F.least(F.size("item_words"), F.col("item_at") + SPAN + FLANK)
-        compared = hits.select(
-            "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), (last - first).alias("compared"),
-            F.size(F.filter(F.sequence(first, last - 1), lambda i: F.get("item_words", i)
-                            == F.get("words", i + F.col("at") - F.col("item_at")))).alias("agree"))
-        verified = compared.filter(F.col("agree") * 100 >= F.col("compared") * PERCENT)
+        hits = _seeds(texts, "doc_id", [*MASKS, *whole.values()], "words").join(F.broadcast(of_items), "seed").select(
+            "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), start.alias("start"),
+            F.slice("words", start + 1, BEFORE + SPAN + 3 * FLANK).alias("near"),
+        ).join(F.broadcast(part.select("item_id", F.col("words").alias("item_words"))), "item_id")
+        length = F.size("item_words")
+
+        def agree(first: Column, end: Column) -> Column:
+            return F.size(F.filter(F.sequence(first, end - 1), lambda i: F.get("item_words", i) == F.get("near", i + F.col("shift") - F.col("start"))))
+
+        def percent(at: Column) -> Column:
+            first, end = F.greatest(F.lit(0), at - FLANK), F.least(F.size("item_words"), at + SPAN + FLANK)
+            return agree(first, end) * 100 / (end - first)
+
+        # Most seeds agree by chance; few of them have enough equal words around.
+        likely = hits.filter(agree(F.greatest(F.lit(0), F.col("item_at") - BEFORE - FLANK), F.least(length, F.col("item_at") + SPAN + 2 * FLANK))
+                             >= F.least(length, F.lit(-(-SPAN * PERCENT // 100))))
+        passages = F.sequence(F.greatest(F.lit(0), F.col("item_at") - BEFORE), F.least(F.col("item_at") + FLANK, F.greatest(F.lit(0), length - SPAN)))
+        verified = likely.select("doc_id", "item_id", "shift", length.alias("length"), F.array_max(F.transform(passages, percent)).alias("percent")).filter(
+            F.col("percent") >= F.when(F.col("length") < SPAN, 100).otherwise(PERCENT))
         found = verified if found is None else found.union(verified)
-    return found.groupBy("doc_id", "item_id", "shift").agg(F.max(F.col("agree") * 100 / F.col("compared")).alias("percent")).groupBy(
+    return found.groupBy("doc_id", "item_id", "shift").agg(F.max("percent").alias("percent")).groupBy(
         "doc_id", "item_id").agg(F.count("*").alias("n_matches"), F.max("percent").alias("best_percent"))
 
 

@@ -71,6 +71,18 @@ def test_substituted_benchmark_passage_is_found(spark):
     assert contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def test_every_accepted_substitution_is_found(spark):
+    items = {n: line(n).split() for n in (3, 12, 15, 20, 40)}
+    changed = [(12, (k, j)) for k in range(12) for j in range(k)] + [(15, (3, 7, 11)), (15, (0, 5, 10)), (20, (4, 9, 14, 19)), (20, (2, 7, 8, 13)),
+                                                                     (40, tuple(range(4, 40, 5))), (3, ())]
+    refused = [(12, (1, 5, 9)), (3, (1,))]
+    docs = [(d, " ".join([line(9), *("other" if k in places else w for k, w in enumerate(items[n])), line(9)]))
+            for d, (n, places) in enumerate(changed + refused)]
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(d, n) for d, (n, _) in enumerate(changed)]
+
+
 def test_quality_counts_equal_plain_counting(spark):
     texts = [None, "", " \n ", "a", "a b a b a b", "the cat\nthe cat\n\n# $ x", "x y z " * 40] + [
         " ".join(rng.choices("abcd", k=rng.randint(1, 80))) for _ in range(40)] + [("the " + line(9) + " of\n") * 1 + line(60) + " the and"]
