@@ -16,8 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistrata.operators import cohorts, exposure, person_time, quality, strata
-from epistrata.plans import characterize, drug_outcome, incidence
+from epistrata.operators import cohorts, exposure, overlap, periods, person_time, quality, strata
+from epistrata.plans import at_risk, characterize, drug_outcome, drug_profile, incidence, observed_expected
 from epistrata.session import new_work_dir, shared_dir, size_shuffle_partitions
 from epistrata.sources.cdm import Cdm, load_parquet
 from epistrata.sources.reports import (
@@ -32,6 +32,8 @@ from epistrata.streaming import cohort_stream
 OUTCOME_COHORT = 1771
 BOUNDED_YEARS = (2010, 2016)
 WASHOUT_DAYS = 365
+# The cohort table that a study hands over beside the data model's own.
+STUDY_COHORTS = "study_cohort"
 
 
 def _output_dir(spark: SparkSession, cdm_path: str, output_dir: str | None, kind: str) -> str:
@@ -236,6 +238,11 @@ def overall_incidence_all_cohorts_bounded(
     return incidence.overall_incidence_all_cohorts(cdm, year_start, year_end)
 
 
+def incidence_rates_at_risk(spark: SparkSession, cdm_path: str) -> DataFrame:
+    """First-ever entries per 1,000 person-years at risk, for every cohort of the table."""
+    return at_risk.incidence_rates_at_risk(_cdm(spark, cdm_path))
+
+
 def approx_stratified_incidence(
     spark: SparkSession, cdm_path: str, cohort_id: int = OUTCOME_COHORT, rsd: float = 0.01
 ) -> DataFrame:
@@ -309,7 +316,7 @@ def first_outcomes(
 
 def new_user_follow_up(spark: SparkSession, cdm_path: str, washout_days: int = WASHOUT_DAYS) -> DataFrame:
     """New users with the end of each observation period containing the index date."""
-    return drug_outcome.follow_up(_cdm(spark, cdm_path), washout_days)
+    return cohorts.repeat_copies(drug_outcome.follow_up(_cdm(spark, cdm_path), washout_days))
 
 
 def exposure_time(spark: SparkSession, cdm_path: str, washout_days: int = WASHOUT_DAYS) -> DataFrame:
@@ -323,7 +330,7 @@ def outcome_classification(
     """User rows of people with the outcome, flagged prior, PP case and ITT case."""
     cdm = _cdm(spark, cdm_path)
     return exposure.classify_outcomes(
-        drug_outcome.follow_up(cdm), cohorts.first_outcomes(cdm.cohort, cohort_id)
+        cohorts.repeat_copies(drug_outcome.follow_up(cdm)), cohorts.first_outcomes(cdm.cohort, cohort_id)
     )
 
 
@@ -393,6 +400,25 @@ def drug_outcome_screen_washout_180(spark: SparkSession, cdm_path: str) -> DataF
     return drug_outcome.drug_outcome_screen(_cdm(spark, cdm_path), 180)
 
 
+def drug_outcome_observed_expected(
+    spark: SparkSession, cdm_path: str, washout_days: int = WASHOUT_DAYS, cohort_table: str = STUDY_COHORTS
+) -> DataFrame:
+    """Per drug and outcome of ``cohort_table``: observed cases against those expected by gender and age."""
+    cdm = _cdm(spark, cdm_path, cohort_table)
+    shared_dir(spark)
+    return observed_expected.drug_outcome_observed_expected(cdm, washout_days)
+
+
+def cohort_drug_profile(spark: SparkSession, cdm_path: str) -> DataFrame:
+    """Drugs that the members of each cohort take in the year before and after their first entry."""
+    return drug_profile.cohort_drug_profile(_cdm(spark, cdm_path))
+
+
+def cohort_overlap(spark: SparkSession, cdm_path: str, cohort_table: str = STUDY_COHORTS) -> DataFrame:
+    """People that the cohorts of ``cohort_table`` have in common, and the order they enter them in."""
+    return overlap.cohort_overlap(_cdm(spark, cdm_path, cohort_table).cohort)
+
+
 # ----------------------------------------------------------------------------------------------
 # Batch characterisation and saved reports read back
 
@@ -410,6 +436,24 @@ def characterize_cohort(
     return characterize.characterize_cohort(cdm, cohort_id, folder)
 
 
+def characterize_cohort_catalog(
+    spark: SparkSession,
+    cdm_path: str,
+    cohort_table: str,
+    cohort_id: int = OUTCOME_COHORT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Save the three reports of a cohort whose entries are in the catalog table ``cohort_table``.
+
+    The other tables are read from the folder; one called ``cohort`` there plays no part. Returns the
+    manifest with the ``cases`` of each report. Unless ``output_dir`` is given, each catalog table has a
+    folder of its own.
+    """
+    cdm = _cdm(spark, cdm_path).with_cohort(spark.table(cohort_table))
+    folder = _output_dir(spark, cdm_path, output_dir, f"catalog_reports/{cohort_table}")
+    return characterize.characterize_cohort_with_cases(cdm, cohort_id, folder)
+
+
 def characterize_all_cohorts(
     spark: SparkSession,
     cdm_path: str,
@@ -500,6 +544,25 @@ def overlapping_periods(spark: SparkSession, cdm_path: str) -> DataFrame:
     return quality.overlapping_periods(_cdm(spark, cdm_path).observation_period)
 
 
+def repair_observation_periods(
+    spark: SparkSession, cdm_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Disjoint observed spans of all people, saved as an ``observation_period`` table; returns it.
+
+    Periods are cut at the release date of the data. Each run writes two tables into a folder of its
+    own: ``observation_period.parquet``, which the analyses can read in place of the raw periods, and
+    ``observation_period_set_aside.parquet``, the unusable rows with the reason for each.
+    """
+    cdm = _cdm(spark, cdm_path)
+    released = incidence.release_date(cdm.cdm_source)
+    run = f"{_output_dir(spark, cdm_path, output_dir, 'tables')}/repaired_periods/run={uuid.uuid4().hex}"
+    periods.set_aside_periods(cdm.observation_period, released).write.parquet(
+        f"{run}/observation_period_set_aside.parquet"
+    )
+    periods.repaired_periods(cdm.observation_period, released).write.parquet(f"{run}/observation_period.parquet")
+    return spark.read.parquet(f"{run}/observation_period.parquet")
+
+
 def validate_cdm_inputs(spark: SparkSession, cdm_path: str) -> DataFrame:
     """Rows breaking each assumption of the analyses, per table and check."""
     cdm = _cdm(spark, cdm_path)

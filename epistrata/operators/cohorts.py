@@ -128,3 +128,32 @@ def with_follow_up(users: DataFrame, periods: DataFrame) -> DataFrame:
         & (index >= F.col("op_start"))
         & (index <= F.col("op_end")),
     ).select(*USER_COLUMNS, F.col("op_end").alias("observation_period_end_date"))
+
+
+def follow_new_users(first: DataFrame, periods: DataFrame, washout_days: int = 365) -> DataFrame:
+    """New users with each observation period that contains their index date, from one join.
+
+    The same rows as :func:`new_user_cohorts` followed by :func:`with_follow_up`, with ``copies`` in place
+    of repeated rows. A period that lets the washout pass also contains the index date, so every row
+    stands for as many as there are such periods of that first exposure.
+    """
+    op = _periods(periods)
+    index = F.col("cohort_start_date")
+    held = first.join(
+        op,
+        (F.col("subject_id") == F.col("op_person_id"))
+        & (index >= F.col("op_start"))
+        & (index <= F.col("op_end")),
+    )
+    passed = F.count_if(index >= F.date_add(F.col("op_start"), washout_days))
+    return (
+        held.withColumn("copies", passed.over(Window.partitionBy("subject_id", "cohort_definition_id")))
+        .where(F.col("copies") > 0)
+        .select(*USER_COLUMNS, F.col("op_end").alias("observation_period_end_date"), "copies")
+    )
+
+
+def repeat_copies(followed: DataFrame) -> DataFrame:
+    """The rows of :func:`follow_new_users`, each as often as its ``copies`` say."""
+    each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return followed.withColumn("copy", each).drop("copy", "copies")

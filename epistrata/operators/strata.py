@@ -44,9 +44,11 @@ def gender_names(person: DataFrame, concept: DataFrame) -> DataFrame:
     return _gender_lookup(person, concept)[0]
 
 
-def person_strata(person: DataFrame, concept: DataFrame) -> DataFrame:
+def person_strata(person: DataFrame, concept: DataFrame, how: str = "inner") -> DataFrame:
     """``person_id, gender, year_of_birth`` for people whose gender is a concept.
 
+    With ``how="left"`` the others are kept, with a NULL gender.
+
     The gender lookup is broadcast, so the person table is never shuffled by its few gender
     values. Concept ids are unique, so a lookup cut down to a listed set of ids has at most that
     many rows and is broadcast as it is; any other lookup is broadcast only after a size check.
@@ -54,7 +56,7 @@ def person_strata(person: DataFrame, concept: DataFrame) -> DataFrame:
     names, bounded = _gender_lookup(person, concept)
     names = F.broadcast(names) if bounded else broadcast_if_small(names)
     return person.select("person_id", "gender_concept_id", "year_of_birth").join(
-        names, "gender_concept_id"
+        names, "gender_concept_id", how
     ).select("person_id", "gender", "year_of_birth")
 
 

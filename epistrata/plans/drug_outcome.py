@@ -19,6 +19,7 @@ from epistrata.operators.cohorts import (
     first_exposures,
     first_outcomes,
     first_outcomes_all,
+    follow_new_users,
     new_user_cohorts,
     with_follow_up,
 )
@@ -57,9 +58,13 @@ def new_users(cdm: Cdm, washout_days: int = 365) -> DataFrame:
 
 
 def follow_up(cdm: Cdm, washout_days: int = 365, users: DataFrame | None = None) -> DataFrame:
-    """User rows: new users with the end of each observation period containing the index date."""
-    users = new_users(cdm, washout_days) if users is None else users
-    return with_follow_up(users, cdm.observation_period)
+    """User rows: new users with the end of each observation period containing the index date.
+
+    Each row stands for ``copies`` rows. Saved ``users`` are joined to the periods as they are.
+    """
+    if users is not None:
+        return with_follow_up(users, cdm.observation_period).withColumn("copies", F.lit(1))
+    return follow_new_users(first_exposures(cdm.drug_era), cdm.observation_period, washout_days)
 
 
 def drug_outcome_measures(

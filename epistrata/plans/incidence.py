@@ -7,6 +7,7 @@ distinct people who ever enter it by the whole person-years of observation, per
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -192,12 +193,24 @@ def source_name_frame(cdm_source: DataFrame) -> DataFrame:
     )
 
 
-def source_name(cdm_source: DataFrame) -> str:
-    """The data source name, for labels and file names; fails unless there is exactly one row."""
-    rows = cdm_source.select("cdm_source_name").limit(2).collect()
+def _only_source(cdm_source: DataFrame, column: str) -> object:
+    rows = cdm_source.select(column).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"cdm_source must hold exactly one row, found {len(rows)}+")
-    return rows[0].cdm_source_name
+    return rows[0][0]
+
+
+def source_name(cdm_source: DataFrame) -> str:
+    """The data source name, for labels and file names; fails unless there is exactly one row."""
+    return _only_source(cdm_source, "cdm_source_name")
+
+
+def release_date(cdm_source: DataFrame) -> dt.date:
+    """The day the data was released, after which nothing is observed; fails unless there is one row."""
+    released = _only_source(cdm_source, "cdm_release_date")
+    if released is None:
+        raise ValueError("cdm_source has no cdm_release_date")
+    return released
 
 
 def _per_100k(cases: Column, person_time: Column) -> Column:
@@ -293,6 +306,7 @@ __all__ = [
     "incidence_series",
     "overall_incidence",
     "overall_incidence_all_cohorts",
+    "release_date",
     "source_name",
     "source_name_frame",
     "stratified_incidence",

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["person", "observation_period", "drug_era", "cohort", "concept", "cdm_source"]
+TABLES = ["person", "observation_period", "drug_era", "cohort", "study_cohort", "concept", "cdm_source"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

@@ -27,6 +27,7 @@ WRITES_FILES = {
     "drug_outcome_report_csv",
     "new_user_cohorts",
     "first_outcomes",
+    "repair_observation_periods",
 }
 
 
