@@ -10,12 +10,22 @@ Two continuously maintained tables:
   people whose earliest date moved, and only those keys are replaced in the table.
 
 Both restart from their checkpoint folder: the source offsets and the state are restored, and a
-batch that was running at the stop is replayed into the same result.
+batch that was running at the stop is replayed into the same result. With a new checkpoint folder the
+stream begins again, and so does its table.
+
+A table is a folder of snapshots, one for each batch that changed it, named
+``version=<generation>-<batch>-<query>-<attempt>``. A snapshot counts once it is complete, so a reader never sees
+half of one, and a batch replayed after a stop writes a fresh folder beside any partial one it left.
+The query is the one that the checkpoint folder belongs to; another checkpoint opens a new generation,
+which takes the place of the one before with its first batch.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +36,9 @@ from epistrata.operators.strata import STRATUM
 from epistrata.sources.cdm import COHORT
 from epistrata.sources.reports import ReportFiles
 
+# Parts of a table keyed by person, of which a batch rewrites those it touches.
+BUCKETS = 64
+
 
 def read_table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Stream the rows of ``{base}/{name}.parquet`` (a folder of files, or one file) as they arrive."""
@@ -70,72 +83,93 @@ def first_outcomes_stream(cohort_stream: DataFrame, cohort_id: int) -> DataFrame
     )
 
 
-def start_complete_table(
-    result: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+class Snapshot(NamedTuple):
+    """One complete batch of a streamed table, ordered from the oldest."""
+
+    generation: int
+    epoch: int
+    query: str
+    path: str
+
+
+def snapshots(spark: SparkSession, table_path: str) -> list[Snapshot]:
+    """The complete snapshots of a streamed table, oldest first."""
+    files, base = ReportFiles(spark, table_path), table_path.rstrip("/")
+    if not files.exists(base):
+        return []
+    named = (re.fullmatch(r"version=(\d+)-(\d+)-(.+)-[0-9a-f]{32}", n) for n in files.list_names(base))
+    found = [Snapshot(int(m[1]), int(m[2]), m[3], f"{base}/{m[0]}") for m in named if m]
+    return sorted(s for s in found if files.exists(f"{s.path}/_SUCCESS"))
+
+
+def current_parts(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The folders that hold the table now: for each bucket the newest, or the newest snapshot as a whole."""
+    files, parts = ReportFiles(spark, table_path), {}
+    done = snapshots(spark, table_path)
+    for snapshot in done:
+        if snapshot.generation == done[-1].generation:
+            buckets = [n for n in files.list_names(snapshot.path) if n.startswith("bucket=")]
+            parts |= {n: f"{snapshot.path}/{n}" for n in buckets}
+    return parts or ({"": done[-1].path} if done else {})
+
+
+def read_current_table(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The current contents of a table maintained by :func:`start_complete_table` or
+    :func:`start_upsert_table`; empty with ``schema`` before the first batch."""
+    parts = current_parts(spark, table_path)
+    return spark.read.schema(schema).parquet(*parts.values()) if parts else spark.createDataFrame([], schema)
+
+
+def _start(
+    result: DataFrame,
+    mode: str,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool,
+    write: Callable[[DataFrame, str, dict[str, str]], list[str]],
 ) -> StreamingQuery:
-    """Run ``result`` in complete mode, writing the whole result table after each batch.
+    """Run ``result``, passing each new batch, the snapshot folder to fill and the current parts to ``write``.
 
-    The complete result of a stratified count is small (one row per stratum). Each batch writes a
-    new snapshot, ``version=<batch id>-<attempt id>``, which becomes current only once complete
-    (see :func:`read_current_table`), so a reader never sees a half-written table. A batch whose
-    snapshot is already complete is not written again; snapshots this query made earlier in the
-    same run are removed once a newer one is complete.
+    ``write`` returns the folders that its snapshot replaces; those made in this run are removed.
     """
     spark = result.sparkSession
     made_in_run: set[str] = set()
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        previous = latest_version(spark, table_path)
-        if previous is not None and _epoch(previous) >= epoch:
+    def take(batch: DataFrame, epoch: int) -> None:
+        query = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+        done = snapshots(spark, table_path)
+        own = [s for s in done if s.query == query]
+        if own and own[-1].epoch >= epoch:
             # Spark needs every batch read, also one replayed after a stop.
             batch.write.format("noop").mode("overwrite").save()
             return
-        target = _snapshot(table_path, epoch)
-        batch.write.mode("errorifexists").parquet(target)
-        if previous is not None and previous in made_in_run:
-            ReportFiles(spark, table_path).remove_tree(previous)
+        generation = own[-1].generation if own else done[-1].generation + 1 if done else 0
+        target = f"{table_path.rstrip('/')}/version={generation:06d}-{epoch:012d}-{query}-{uuid.uuid4().hex}"
+        replaced = write(batch, target, current_parts(spark, table_path) if own else {})
+        files = ReportFiles(spark, table_path)
+        for old in replaced:
+            if any(old == made or old.startswith(f"{made}/") for made in made_in_run):
+                files.remove_tree(old)
         made_in_run.add(target)
 
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(write)
+    writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(take)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _snapshot(table_path: str, epoch: int) -> str:
-    """A new snapshot folder for batch ``epoch``: ``version=<batch id>-<attempt id>``.
+def start_complete_table(
+    result: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Run ``result`` in complete mode, writing the whole result table after each batch.
 
-    A batch replayed after a stop writes a fresh folder beside any partial one it left, so no
-    earlier folder is overwritten; the zero-padded batch id keeps snapshots in batch order.
+    The complete result of a stratified count is small (one row per stratum).
     """
-    return f"{table_path.rstrip('/')}/version={epoch:012d}-{uuid.uuid4().hex}"
-
-
-def _epoch(snapshot: str) -> int:
-    return int(snapshot.rsplit("version=", 1)[1].split("-", 1)[0])
-
-
-def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """The newest complete snapshot folder of a streamed table, or None before the first batch."""
-    files = ReportFiles(spark, table_path)
-    if not files.exists(table_path):
-        return None
-    done = sorted(
-        n
-        for n in files.list_names(table_path)
-        if n.startswith("version=") and files.exists(f"{table_path}/{n}/_SUCCESS")
-    )
-    return f"{table_path.rstrip('/')}/{done[-1]}" if done else None
-
+    def replace(batch: DataFrame, target: str, parts: dict[str, str]) -> list[str]:
+        batch.write.mode("errorifexists").parquet(target)
+        return list(parts.values())
 
-def read_current_table(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """The current contents of a table maintained by :func:`start_complete_table` or
-    :func:`start_upsert_table`; empty with ``schema`` before the first batch."""
-    latest = latest_version(spark, table_path)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(latest)
+    return _start(result, "complete", table_path, checkpoint, available_now, replace)
 
 
 def start_upsert_table(
@@ -144,37 +178,27 @@ def start_upsert_table(
     key: str,
     checkpoint: str,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Run ``updates`` in update mode, upserting each batch into the table at ``table_path``.
 
-    Every batch writes a new snapshot, ``version=<batch id>-<attempt id>``: the previous snapshot
-    without the batch's keys, plus the batch's rows. A snapshot becomes current only once it is
-    complete, and a batch whose snapshot is already complete is not written again, so a restart
-    leaves the same table. Snapshots this query made earlier in the same run are removed once a
-    newer one is complete.
+    The table lies in ``buckets`` by a hash of ``key``. A batch reads and rewrites only the buckets that
+    its keys fall into; the others stay where an earlier snapshot wrote them. A large table needs
+    more buckets, since one task writes a whole one. The number can't change while a checkpoint is in use.
     """
-    spark = updates.sparkSession
-    made_in_run: set[str] = set()
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        previous = latest_version(spark, table_path)
-        if previous is not None and _epoch(previous) >= epoch:
-            # Spark needs every batch read, also one replayed after a stop.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        target = _snapshot(table_path, epoch)
-        if previous is None:
-            merged = batch
-        else:
-            old = spark.read.parquet(previous)
-            merged = old.join(batch.select(key), key, "left_anti").unionByName(batch)
-        merged.repartition(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(target)
-        if previous is not None and previous in made_in_run:
-            ReportFiles(spark, table_path).remove_tree(previous)
-        made_in_run.add(target)
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(upsert)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def upsert(batch: DataFrame, target: str, parts: dict[str, str]) -> list[str]:
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        rows = batch.withColumn("bucket", bucket).persist()
+        touched = [f"bucket={r.bucket}" for r in rows.select("bucket").distinct().collect()]
+        before = [parts[b] for b in touched if b in parts]
+        merged = rows
+        if before:
+            old = batch.sparkSession.read.schema(batch.schema).parquet(*before)
+            merged = old.join(rows.select(key), key, "left_anti").withColumn("bucket", bucket).unionByName(rows)
+        merged.repartition("bucket").sortWithinPartitions("bucket", key).write.partitionBy("bucket").mode(
+            "errorifexists"
+        ).parquet(target)
+        rows.unpersist()
+        return before
+
+    return _start(updates, "update", table_path, checkpoint, available_now, upsert)

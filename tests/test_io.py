@@ -131,6 +131,33 @@ def test_streams_pick_up_new_rows_after_a_restart(spark, scratch):
     assert sorted(map(tuple, got_firsts.collect())) == sorted(map(tuple, want_firsts.collect()))
 
 
+def _upsert_firsts(spark, base, checkpoint, rows):
+    _cohort_rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/cohort.parquet")
+    firsts = cohort_stream.first_outcomes_stream(cohort_stream.read_table_stream(spark, base, "cohort"), 1)
+    cohort_stream.start_upsert_table(firsts, f"{base}/firsts", "person_id", f"{base}/{checkpoint}").awaitTermination()
+    table = cohort_stream.read_current_table(
+        spark, f"{base}/firsts", "person_id long, condition_concept_id long, condition_start_date date"
+    )
+    return {r.person_id: str(r.condition_start_date) for r in table.collect()}
+
+
+def test_stream_with_a_new_checkpoint_rebuilds_its_table(spark, scratch):
+    # Made-up entries; the second run has a checkpoint of its own and must not skip any of them.
+    first = _upsert_firsts(spark, scratch, "first", [(1, p, "2011-03-01") for p in range(200)])
+    assert len(first) == 200
+    again = _upsert_firsts(spark, scratch, "second", [(1, p, "2010-03-01") for p in range(100, 300)])
+    assert again == {p: "2011-03-01" if p < 100 else "2010-03-01" for p in range(300)}
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    _upsert_firsts(spark, scratch, "ck", [(1, p, "2011-03-01") for p in range(1000)])
+    before = cohort_stream.current_parts(spark, f"{scratch}/firsts")
+    found = _upsert_firsts(spark, scratch, "ck", [(1, 5, "2009-01-01"), (1, 6, "2012-01-01"), (1, 2000, "2012-01-01")])
+    after = cohort_stream.current_parts(spark, f"{scratch}/firsts")
+    assert len(found) == 1001 and (found[5], found[6], found[2000]) == ("2009-01-01", "2011-03-01", "2012-01-01")
+    assert len(before) == cohort_stream.BUCKETS and 1 <= sum(before[b] != after[b] for b in before) <= 3
+
+
 def test_jdbc_read_loses_and_repeats_no_row(spark):
     derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
