@@ -5,13 +5,12 @@ shingle hashes (the whole set where it has no more). Then:
 
 1. Documents with equal shingle sets fall into one class, led by the smallest id, so exact copies
    cost one row from here on.
-2. Two sets as similar as asked share a known number of sketch values (all but certain for cut
-   sketches, certain for whole ones). Sorted by how many documents hold them, rarest first, such
-   sketches must then agree on a value of a short prefix; only these values get inverted lists.
-   Values held by one document drop out.
+2. Keys of the inverted lists are values that follow each other in a sketch. Two sets as similar as asked
+   have a known number of them in common, all but certainly, so common shingles alone rarely put documents together.
 3. Short lists give pairs of documents, which stay if the union of both sketches estimates a
-   similarity near the threshold or above. Long lists, where pairs would grow with the square of
-   the list, tie each document to the list's first one instead.
+   similarity near the threshold or above. Long lists, where pairs would grow with the square of the
+   list, tie documents to one of them instead; only documents that have so many long lists that a
+   similar one might share no short list are tied, by their rarest such keys.
 4. What these candidates connect is a cluster. Inside a cluster the full shingle sets of all
    documents are compared exactly, in blocks of bounded size; the exact links decide.
 """
@@ -25,15 +24,18 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistrata.llm.graph import connected_components
 from epistrata.llm.tables import read_table, saved
 
 SKETCH_SIZE = 64
-# Documents a value's list may hold and still be expanded into pairs.
+# Documents a key's list may hold and still be expanded into pairs.
 SHORT_LIST = 32
+# Keys of a document.
+KEYS = 48
+# Joins with tables that grow with the documents have a merge hint: one of them is never sent to all executors.
 # Shingles in one block of a cluster; a task compares two blocks at a time.
 BLOCK_SHINGLES = 250_000
 
@@ -84,57 +86,72 @@ def _sketches(docs: DataFrame, words: int, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
-def _prefix_lists(classes: DataFrame, similarity: float, size: int) -> DataFrame:
-    """``(value, held_by, doc_id, n_shingles)``: the sketch values that must betray a similar set."""
-    values = classes.select(
-        "doc_id", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("held_by")).filter("held_by > 1")
-    by_doc = values.join(shared, "value").groupBy("doc_id", "n_shingles", "kept").agg(
-        F.sort_array(F.collect_list(F.struct("held_by", "value"))).alias("shared"))
-    # Sketches of sets this small are whole, and so are those of every set similar to them.
-    whole = F.col("n_shingles") <= math.floor(size * similarity)
-    slack = 4.5 * F.sqrt(F.col("kept") * (similarity * (1 - similarity)))
-    agree = F.when(whole, F.ceil(F.col("kept") * similarity - 1e-9)).otherwise(
-        F.floor(F.col("kept") * similarity - slack))
-    length = (F.size("shared") - F.greatest(agree, F.lit(1)) + 1).cast("int")
-    return (
-        by_doc.withColumn("length", length)
-        .filter("length > 0")
-        .select("doc_id", "n_shingles", F.explode(F.slice("shared", 1, F.col("length"))).alias("s"))
-        .select("s.value", "s.held_by", "doc_id", "n_shingles")
-    )
+def _keys(classes: DataFrame) -> DataFrame:
+    """``(key, doc_id, n_shingles)``: every two values that follow each other among a sketch's first ones."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["sketch"].value_lengths().to_numpy()
+            values = batch["sketch"].flatten().to_numpy().view(np.uint64)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            at = np.flatnonzero((place < KEYS) & (place + 1 < sizes[owner]))
+            found = _mixed(values[at] * _MULTIPLIER + values[at + 1]) >> np.uint64(1)
+            docs = pa.array(owner[at])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), batch["doc_id"].take(docs), batch["n_shingles"].take(docs)], ["key", "doc_id", "n_shingles"])
+
+    return classes.select("doc_id", "n_shingles", "sketch").mapInArrow(keys, "key long, doc_id long, n_shingles long")
+
+
+def _common_keys(similarity: float) -> Column:
+    """How many keys a document of ``n_shingles`` shares with any document as similar as asked, at least.
+
+    Every shingle that only one of two sets has parts two neighbours, which bounds small sets. In large ones each
+    place is common with a chance of ``similarity``; 4.5 standard deviations below the mean are as good as certain.
+    """
+    both = similarity**2
+    spread = both * (1 - both) + 2 * (similarity**3 - similarity**4)
+    large = math.floor(KEYS * both - 4.5 * math.sqrt(KEYS * spread))
+    small = F.ceil(F.col("n_shingles") * (2 * similarity - 1) - 1 - 1e-9)
+    return F.greatest(F.when(F.col("n_shingles") > KEYS + 1, large).otherwise(small), F.lit(1)).cast("int")
 
 
 def _candidates(classes: DataFrame, similarity: float, size: int) -> DataFrame:
     """``(a, b)`` documents to be put in one cluster."""
-    lists = saved(_prefix_lists(classes, similarity, size), "lists")
-    short = (
-        lists.filter(F.col("held_by") <= SHORT_LIST)
-        .groupBy("value")
-        .agg(F.collect_list(F.struct("doc_id", "n_shingles")).alias("docs"))
-        .filter(F.size("docs") > 1)
-    )
+    lists = saved(_keys(classes), "lists")
+    # Counts are written before they are joined, so that Spark can split a key that very many documents have.
+    long = saved(lists.groupBy("key").agg(F.count("*").alias("held_by")).filter(F.col("held_by") > SHORT_LIST), "long_lists")
+    entry = F.struct("doc_id", "n_shingles")
     pairs = (
-        short.select(F.explode("docs").alias("x"), "docs")
+        lists.join(long, "key", "left_anti")
+        .groupBy("key").agg(F.collect_list(entry).alias("docs"))
+        .filter(F.size("docs") > 1)
+        .select(F.explode("docs").alias("x"), "docs")
         .select("x", F.explode(F.filter("docs", lambda y: (y["doc_id"] > F.col("x")["doc_id"]) & (
             F.least(y["n_shingles"], F.col("x")["n_shingles"])
             >= F.greatest(y["n_shingles"], F.col("x")["n_shingles"]) * (similarity - 1e-9)))).alias("y"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
     )
+    rarest = F.slice(F.sort_array("keys"), F.lit(1), F.greatest(F.size("keys") - _common_keys(similarity) + 1, F.lit(0)))
+    tied = saved(
+        lists.join(long, "key")
+        .groupBy("doc_id", "n_shingles").agg(F.collect_list(F.struct("held_by", "key")).alias("keys"))
+        .select("doc_id", F.explode(rarest).alias("k"))
+        .select("k.key", "doc_id"), "tied")
+    first = saved(tied.groupBy("key").agg(F.min("doc_id").alias("first")), "first_of_list")
+    ties = tied.join(first, "key").filter("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     sketch = classes.select("doc_id", "sketch")
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, size)
     both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
     margin = 4.5 * math.sqrt(similarity * (1 - similarity) / size)
     near = (
-        pairs.join(sketch.toDF("a", "sketch_a"), "a")
-        .join(sketch.toDF("b", "sketch_b"), "b")
+        pairs.join(sketch.toDF("a", "sketch_a").hint("merge"), "a")
+        .join(sketch.toDF("b", "sketch_b").hint("merge"), "b")
         .filter(both >= F.size(union) * (similarity - margin))
         .select("a", "b")
     )
-    long = lists.filter(F.col("held_by") > SHORT_LIST).select("value", "doc_id")
-    first = long.groupBy("value").agg(F.min("doc_id").alias("a"))
-    return near.union(long.join(first, "value").select("a", F.col("doc_id").alias("b")).filter("a <> b"))
+    return near.union(ties)
 
 
 def linked(left: list, right: list | None, percent: int) -> Iterator[tuple[int, int]]:
@@ -195,7 +212,7 @@ def _verified(docs: DataFrame, clusters: DataFrame, words: int, percent: int) ->
                     [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return (
-        docs.join(members, "doc_id")
+        docs.join(members.hint("merge"), "doc_id")
         .select("doc_id", "text", "cluster", "blocks", "block")
         .mapInArrow(sets, "doc_id long, cluster long, blocks int, block int, grams binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -223,7 +240,7 @@ def near_duplicates(
     usable = sketches.filter("n_shingles > 0 and doc_id is not null")
     leaders = saved(usable.groupBy("set_id").agg(F.min("doc_id").alias("leader")), "leaders")
     classes = saved(
-        usable.join(leaders, "set_id").filter("doc_id = leader").select("doc_id", "n_shingles", "sketch"), "classes")
+        usable.join(leaders.hint("merge"), "set_id").filter("doc_id = leader").select("doc_id", "n_shingles", "sketch"), "classes")
     clusters = connected_components(_candidates(classes, percent / 100, sketch_size))
     sized = saved(clusters.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster").join(
         classes.select("doc_id", "n_shingles"), "doc_id"), "clusters")

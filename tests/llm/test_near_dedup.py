@@ -1,6 +1,9 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from epistrata.llm import near_dedup
 from epistrata.llm.graph import connected_components
 from epistrata.llm.near_dedup import near_duplicates
 
@@ -49,3 +52,21 @@ def test_components_of_chain_and_ring(spark):
     edges = [(k, k + 1) for k in range(40)] + [(50, 51), (51, 52), (52, 50), (60, 60), (50, 51)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert found == {k: 0 for k in range(41)} | {50: 50, 51: 50, 52: 50}
+
+
+def test_texts_of_few_common_words_stay_apart(spark):
+    # Unrelated made-up texts over 300 words: every word pair stands in many of them.
+    rng = random.Random(8)
+    rows = [(d, " ".join(rng.choices(WORDS[:300], k=300))) for d in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sketches = near_dedup._sketches(docs.withColumn("text", F.col("text").cast("binary")), 2, near_dedup.SKETCH_SIZE)
+    assert near_dedup._candidates(sketches, 0.8, near_dedup.SKETCH_SIZE).count() < 30
+    assert near_duplicates(docs, 2).filter("not kept").count() == 0
+
+
+def test_many_near_copies_form_one_group(spark):
+    rng = random.Random(9)
+    text = rng.choices(WORDS, k=200)
+    rows = [(d, " ".join(w if k != d % 200 else f"x{d}" for k, w in enumerate(text))) for d in range(1500)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    assert found.select("component_id").distinct().count() == 1
