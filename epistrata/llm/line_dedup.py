@@ -1,9 +1,9 @@
 """Passages of several lines that repeat across documents, removed from all but the first.
 
-Lines are hashed, and so is every line together with the one above it. A passage goes on from line to
-line while an earlier document has the same two lines next to each other, so it begins and ends where
-the copied text does, whatever stands around it in either document. Before anything is removed, lines
-with equal hashes are compared byte by byte.
+From every line a window of lines goes on until it has the words of a passage, downwards and upwards;
+a rolling hash over the hashes of its lines names it. Where a window begins and ends depends on its own
+lines alone, so text inserted before or after doesn't shift it. Windows that an earlier document has are
+joined into passages, and each passage is compared with that document's, byte by byte, before it goes.
 """
 
 from __future__ import annotations
@@ -19,61 +19,115 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 
 
 def _lines() -> Column:
-    """The lines of a text that aren't blank."""
-    return F.filter(F.split("text", "\n"), lambda line: line.rlike("\\S"))
-
-
-def _repeated_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``(doc_id, passage, at, line, words, first)``: lines of passages that earlier documents have."""
-    hashed = docs.select("doc_id", F.transform(
-        _lines(), lambda x: F.struct(F.xxhash64(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("found"))
-    # The first line has none above it; the document's id in its place makes a pair that no other document has.
-    lines = hashed.select("doc_id", "found", F.posexplode("found").alias("at", "x")).select(
-        "doc_id", "at", "x.line", "x.words",
-        F.xxhash64(F.coalesce(F.get("found", F.col("at") - 1)["line"], F.col("doc_id")), "x.line").alias("pair"))
-    shared = lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    marked = saved(lines.join(shared.select("line", "first"), "line"), "repeated_lines")
-    pairs = marked.groupBy("pair").agg(F.min("doc_id").alias("pair_first"), F.max("doc_id").alias("pair_last")).filter("pair_first < pair_last")
-    order = Window.partitionBy("doc_id").orderBy("at")
-    goes_on = (F.col("at") - F.lag("at").over(order) == 1) & (F.col("pair_first") < F.col("doc_id"))
-    return (
-        marked.filter("first < doc_id").join(pairs.select("pair", "pair_first"), "pair", "left")
-        .withColumn("starts", F.when(goes_on, 0).otherwise(1))
-        .withColumn("passage", F.sum("starts").over(order))
-        .withColumn("passage_words", F.sum("words").over(Window.partitionBy("doc_id", "passage"))).filter(F.col("passage_words") >= least_words)
-        .select("doc_id", "passage", "at", "line", "words", "first")
+    """The lines of ``text`` that have words: their place among all lines, and their text."""
+    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.named_struct(F.lit("at"), at, F.lit("line"), line))
+    return F.filter(numbered, lambda x: x["line"].rlike(WORD))
+
+
+def _windows(lines: Column, least_words: int, upwards: bool) -> Column:
+    """For each of ``lines(line, words)``: ``from`` and ``to``, as places among them, and the ``window`` hash.
+
+    A window has ``least_words`` or more; lines too near the end have none.
+    """
+    size = F.size(lines)
+    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"), F.lit(int(upwards)).cast("long").alias("hash"))
+
+    def grow(window: Column, line: Column) -> Column:
+        longer = F.struct(
+            (window["words"] + line["words"]).alias("words"), (window["lines"] + 1).alias("lines"),
+            F.xxhash64(window["hash"], line["line"]).alias("hash"))
+        return F.when(window["words"] >= least_words, window).otherwise(longer)
+
+    def window(at: Column) -> Column:
+        # Every line has a word, so this many lines are enough.
+        found = F.aggregate(F.slice(lines, at + 1, F.lit(least_words)), start, grow)
+        first, last = at, at + found["lines"] - 1
+        if upwards:
+            first, last = size - 1 - last, size - 1 - first
+        return F.named_struct(
+            F.lit("from"), first, F.lit("to"), last, F.lit("window"), found["hash"], F.lit("full"), found["words"] >= least_words)
+
+    return F.filter(F.transform(F.sequence(F.lit(0), size - 1), window), lambda w: w["full"])
+
+
+def _passages(docs: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, text_id, from, to, source)``: stretches of lines that an earlier document, ``source``, has too.
+
+    ``source`` holds the same four for the other document. Lines are numbered among those with words.
+    """
+    hashed = docs.select(
+        "doc_id", "text_id",
+        F.transform(_lines(), lambda x: F.struct(F.xxhash64(x["line"]).alias("line"), F.regexp_count(x["line"], F.lit(WORD)).alias("words"))).alias("lines"),
+    ).filter(F.size("lines") > 0).withColumn("upwards", F.reverse("lines"))
+    both = F.concat(_windows(F.col("lines"), least_words, False), _windows(F.col("upwards"), least_words, True))
+    windows = saved(hashed.select("doc_id", "text_id", F.explode(both).alias("w")).select("doc_id", "text_id", "w.from", "w.to", "w.window"), "windows")
+    # Written before it is joined, so that Spark can split a window that very many documents have.
+    shared = saved(
+        windows.groupBy("window")
+        .agg(F.min(F.struct("doc_id", "text_id", "from")).alias("first"), F.max("doc_id").alias("last"))
+        .filter("first.doc_id < last").select("window", "first"), "shared_windows")
+    order = Window.partitionBy("doc_id", "text_id", "source_id", "source_text", "shift").orderBy("from", "to")
+    joined = (
+        windows.join(shared, "window").filter("first.doc_id < doc_id")
+        .select("doc_id", "text_id", "from", "to", F.col("first.doc_id").alias("source_id"), F.col("first.text_id").alias("source_text"),
+                (F.col("from") - F.col("first.from")).alias("shift"))
+        .withColumn("reached", F.max("to").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("passage", F.count_if(F.coalesce(F.col("from") > F.col("reached") + 1, F.lit(True))).over(order))
+        .groupBy("doc_id", "text_id", "source_id", "source_text", "shift", "passage")
+        .agg(F.min("from").alias("from"), F.max("to").alias("to"))
     )
+    source = F.struct(F.col("source_id").alias("doc_id"), F.col("source_text").alias("text_id"),
+                      (F.col("from") - F.col("shift")).alias("from"), (F.col("to") - F.col("shift")).alias("to"))
+    return joined.select("doc_id", "text_id", "from", "to", source.alias("source"))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with repeated passages of at least ``least_words`` words taken out of ``text``.
 
-    All columns are kept, and ``removed_lines`` and ``removed_words`` are added, replacing any of that
-    name; words are what stands between white space. A passage stays in the document with the smallest ``doc_id``; repeats inside one document,
-    or under one repeated id, are no repeats across documents. Texts that lose nothing stay as they
-    are, null and empty ones too; from others blank lines also go. Rows without an id stay as they are.
+    A line goes if it lies in a stretch of whole lines, with that many words, that a document with a
+    smaller ``doc_id`` has in the same order; lines without words don't count, and those inside a stretch
+    go along. Other lines stay as they are. All columns are kept, and ``removed_lines`` (with words) and
+    ``removed_words`` are added, replacing any of that name; words are what stands between white space.
+
+    Repeats inside one document, or under one repeated id, are no repeats across documents. Null and
+    empty texts, and rows without an id, stay as they are.
     """
-    marks = saved(_repeated_lines(docs.filter("doc_id is not null").select("doc_id", "text"), least_words), "repeated_passages")
-    # Of each marked line and of the one it repeats, the text: equal hashes must mean equal bytes.
-    sources = marks.select("line", F.col("first").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").filter("doc_id is not null")
-    marked_docs = marks.select("doc_id").union(sources.select("doc_id")).distinct()
-    compared = texts.join(marked_docs, "doc_id", "left_semi").select(F.explode(_lines()).alias("text")).withColumn(
-        "line", F.xxhash64("text")).groupBy("line").agg((F.min("text") != F.max("text")).alias("differs")).filter("differs")
-    by_doc = saved(
-        marks.join(compared, "line", "left_anti")
-        .groupBy("doc_id", "passage").agg(F.sum("words").alias("words"), F.collect_list("at").alias("at"))
-        .filter(F.col("words") >= least_words)
-        .groupBy("doc_id").agg(F.sum("words").alias("gone_words"), F.flatten(F.collect_list("at")).alias("gone")),
-        "removed_lines")
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i])")
     names = [c for c in docs.columns if c not in ("removed_lines", "removed_words")]
-    return (
-        docs.select(*names).join(by_doc, "doc_id", "left")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"), F.struct(*names).alias("row"))
+    texts = rows.filter("doc_id is not null and text is not null").drop("row")
+    passages = saved(_passages(texts, least_words), "passages")
+    # Both places of every passage, under the place in the earlier document.
+    places = passages.union(passages.select("source.*", "source").distinct())
+    of_text = places.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("from", "to", "source")).alias("places"))
+    stretch = F.array_join(F.slice("lines", F.col("from") + 1, F.col("to") - F.col("from") + 1), "\n")
+    # The tables of places grow with the documents, so they are merged and never sent to all executors.
+    differing = (
+        texts.join(of_text.hint("merge"), ["doc_id", "text_id"])
+        .select(_lines()["line"].alias("lines"), F.explode("places").alias("p"))
+        .select("lines", "p.*")
+        .groupBy("source").agg((F.min(stretch) != F.max(stretch)).alias("differs"))
+        .filter("differs")
+    )
+    gone = saved(
+        passages.join(differing, "source", "left_anti")
+        .groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("from", "to")).alias("gone")), "removed_passages")
+
+    def inside(at: Column) -> Column:
+        return F.exists("stretches", lambda s: at.between(s["from"], s["to"]))
+
+    place = F.transform("gone", lambda g: F.struct(*[F.get("lines", g[c])["at"].alias(c) for c in ("from", "to")]))
+    found = (
+        rows.join(gone.hint("merge"), ["doc_id", "text_id"], "left")
         .withColumn("lines", F.when(F.col("gone").isNotNull(), _lines()))
-        .select(*[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else c for c in names],
-                F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("removed_lines"),
-                F.coalesce("gone_words", F.lit(0)).alias("removed_words"))
+        .withColumn("stretches", place)
+        .withColumn("removed", F.filter("lines", lambda x: inside(x["at"]))["line"])
+        .withColumn("left", F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~inside(at)), "\n"))
+    )
+    words = F.regexp_count(F.array_join("removed", "\n"), F.lit(WORD))
+    return found.select(
+        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.col("left")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names],
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("removed")).alias("removed_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(words).alias("removed_words"),
     )
 
 

@@ -54,6 +54,48 @@ def test_words_between_tabs_are_counted(spark):
     assert {r.doc_id: r.removed_words for r in repeated_passages(docs).collect()} == {1: 0, 2: 60}
 
 
+def without_repeats(rows, least_words):
+    """Texts without the lines of stretches that an earlier text has, by comparing all stretches."""
+    lines = {d: [(k, x) for k, x in enumerate((t or "").split("\n")) if x.split()] for d, t in rows}
+
+    def stretches(d):
+        own = [x for _, x in lines[d]]
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[a:b]) >= least_words:
+                    yield a, b, tuple(own[a:b])
+
+    left, seen = {}, set()
+    for d, text in sorted(rows):
+        found = list(stretches(d))
+        gone = set()
+        for a, b, stretch in found:
+            if stretch in seen:
+                gone |= set(range(lines[d][a][0], lines[d][b - 1][0] + 1))
+        seen |= {s for _, _, s in found}
+        left[d] = text if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
+    return left
+
+
+def test_removed_passages_equal_a_comparison_of_all_stretches(spark):
+    own = random.Random(6)
+    pool = [line(own.choice([1, 4, 9, 14, 30])) for _ in range(14)] + ["", " \t"]
+    rows = [(d, "\n".join(own.choices(pool, k=own.randint(0, 6)) if own.random() < 0.5 else (pool * 2)[own.randrange(14) :][: own.randint(1, 12)])) for d in range(90)]
+    rows += [(200, None), (201, "\n".join(pool * 3))]
+    columns = "doc_id long, text string, gone int, lines int, removed_words string"
+    docs = spark.createDataFrame([(*r, 5, 6, "") for r in rows], columns)
+    found = repeated_passages(docs, 20).collect()
+    assert {r.doc_id: r.text for r in found} == without_repeats(rows, 20)
+    assert all((r.gone, r["lines"]) == (5, 6) for r in found)
+
+
+def test_pieces_of_several_documents_are_no_passage(spark):
+    a, b, c = line(20), line(20), line(20)
+    rows = [(1, f"{a}\n{b}"), (2, f"{b}\n{c}"), (3, f"{a}\n{b}\n{c}"), (4, f"x\n\n{a}\n\n{b}\n{c}\n\ny")]
+    found = {r.doc_id: r.text for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows[:3]) | {4: "x\n\n\ny"}
+
+
 def test_lines_of_several_documents_are_no_passage(spark):
     a, b = line(30), line(30)
     docs = spark.createDataFrame([(1, f"{a}\n{line(9)}"), (2, f"{b}\n{line(9)}"), (3, f"{a}\n{b}")], "doc_id long, text string")
