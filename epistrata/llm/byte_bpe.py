@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistrata.llm.tables import once_per_process, read_table, saved
@@ -151,6 +151,16 @@ def decode_ids(tokens: DataFrame, ranks_path: str) -> DataFrame:
     return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, data binary")
 
 
+def decoded(spark: SparkSession, ranks_path: str) -> Callable[[str], Column]:
+    """A function of a column of id lists that gives the bytes they stand for, as in :func:`decode_ids`."""
+    vocabulary = _vocabulary(spark, ranks_path)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array((vocabulary().encoding.decode_bytes(ids.as_py() or []) for ids in lists), pa.binary())
+
+    return F.arrow_udf(decode, "binary")
+
+
 def token_digests(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """Per row of ``tokens``: number of ids, and SHA-256 of the ids as text and of the decoded bytes."""
     vocabulary = _vocabulary(tokens.sparkSession, ranks_path)

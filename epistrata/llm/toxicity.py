@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -168,6 +168,21 @@ def score_texts(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     return kept.mapInArrow(score, StructType([*kept.schema, StructField("score", DoubleType())]))
 
 
+def toxicity_of(spark: SparkSession, model: tuple[np.ndarray, float]) -> Callable[[str], Column]:
+    """A function of a text column that gives its score, as in :func:`score_texts`.
+
+    Only the texts go to Python and only the scores come back, whatever else the rows hold.
+    """
+    weights, bias = model
+    at = np.flatnonzero(weights)
+    scorer: Callable[[], Model] = once_per_process(spark, _model, (at, weights[at].astype(np.float32), bias))
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array((scorer().score((t.as_py() or "").encode()) for t in texts), pa.float64())
+
+    return F.arrow_udf(score, "double")
+
+
 def _model(data: tuple[np.ndarray, np.ndarray, float]) -> Model:
     at, values, bias = data
     weights = np.zeros(BUCKETS)
