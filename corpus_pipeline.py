@@ -12,23 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistrata.llm.byte_bpe import encode_texts, token_digests
+from epistrata.llm.byte_bpe import decoded, encode_texts
 from epistrata.llm.decontaminate import contaminated
 from epistrata.llm.line_dedup import repeated_passages
 from epistrata.llm.near_dedup import near_duplicates
 from epistrata.llm.tables import read_table, saved
-from epistrata.llm.toxicity import fit_labelled, score_texts
+from epistrata.llm.toxicity import fit_labelled, toxicity_of
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted to the folder's labels, doesn't take for toxic."""
     model = fit_labelled(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return score_texts(docs, model).filter("score < 0.5").select(*docs.columns)
+    return docs.filter(toxicity_of(spark, model)("text") < 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every passage of 50 words or more once; documents that held nothing else go."""
-    left = repeated_passages(docs).filter("removed_lines = 0 or text <> ''")
+    left = repeated_passages(docs).filter(r"removed_lines = 0 or text rlike '\\S'")
     return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
         docs.schema["n_chars"].dataType)).select(*docs.columns)
 
@@ -48,7 +48,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The kept documents as token ids, with digests of the ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return token_digests(encode_texts(docs, path), path)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encode_texts(docs, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded(spark, path)("ids"), 256).alias("decoded_sha256"), "ids")
 
 
 STAGES = [
