@@ -25,9 +25,10 @@ def _lines() -> Column:
 
 
 def _windows(lines: Column, least_words: int, upwards: bool) -> Column:
-    """For each of ``lines(line, words)``: ``from`` and ``to``, as places among them, and the ``window`` hash.
+    """For each of ``lines(line, words, at)``: ``from`` and ``to``, as places among them, and the ``window`` hash.
 
-    A window has ``least_words`` or more; lines too near the end have none.
+    ``lines`` is a column, or turned upside down if ``upwards``. ``first_at`` and ``last_at`` are the window's places
+    among all lines. A window has ``least_words`` or more; lines too near the end have none.
     """
     size = F.size(lines)
     start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"), F.lit(int(upwards)).cast("long").alias("hash"))
@@ -42,25 +43,28 @@ def _windows(lines: Column, least_words: int, upwards: bool) -> Column:
         # Every line has a word, so this many lines are enough.
         found = F.aggregate(F.slice(lines, at + 1, F.lit(least_words)), start, grow)
         first, last = at, at + found["lines"] - 1
+        ends = [F.get(lines, k)["at"] for k in (first, last)]
         if upwards:
-            first, last = size - 1 - last, size - 1 - first
+            first, last, ends = size - 1 - last, size - 1 - first, ends[::-1]
         return F.named_struct(
-            F.lit("from"), first, F.lit("to"), last, F.lit("window"), found["hash"], F.lit("full"), found["words"] >= least_words)
+            F.lit("from"), first, F.lit("to"), last, F.lit("first_at"), ends[0], F.lit("last_at"), ends[1],
+            F.lit("window"), found["hash"], F.lit("full"), found["words"] >= least_words)
 
     return F.filter(F.transform(F.sequence(F.lit(0), size - 1), window), lambda w: w["full"])
 
 
 def _passages(docs: DataFrame, least_words: int) -> DataFrame:
-    """``(doc_id, text_id, from, to, source)``: stretches of lines that an earlier document, ``source``, has too.
+    """``(doc_id, text_id, from, to, first_at, last_at, source)``: stretches of lines that an earlier document has too.
 
-    ``source`` holds the same four for the other document. Lines are numbered among those with words.
+    ``source`` holds the first four for that document. ``from`` and ``to`` count lines with words only.
     """
     hashed = docs.select(
         "doc_id", "text_id",
-        F.transform(_lines(), lambda x: F.struct(F.xxhash64(x["line"]).alias("line"), F.regexp_count(x["line"], F.lit(WORD)).alias("words"))).alias("lines"),
+        F.transform(_lines(), lambda x: F.struct(F.xxhash64(x["line"]).alias("line"), F.regexp_count(x["line"], F.lit(WORD)).alias("words"), x["at"].alias("at"))).alias("lines"),
     ).filter(F.size("lines") > 0).withColumn("upwards", F.reverse("lines"))
     both = F.concat(_windows(F.col("lines"), least_words, False), _windows(F.col("upwards"), least_words, True))
-    windows = saved(hashed.select("doc_id", "text_id", F.explode(both).alias("w")).select("doc_id", "text_id", "w.from", "w.to", "w.window"), "windows")
+    windows = saved(hashed.select("doc_id", "text_id", F.explode(both).alias("w")).select(
+        "doc_id", "text_id", "w.from", "w.to", "w.first_at", "w.last_at", "w.window"), "windows")
     # Written before it is joined, so that Spark can split a window that very many documents have.
     shared = saved(
         windows.groupBy("window")
@@ -69,16 +73,16 @@ def _passages(docs: DataFrame, least_words: int) -> DataFrame:
     order = Window.partitionBy("doc_id", "text_id", "source_id", "source_text", "shift").orderBy("from", "to")
     joined = (
         windows.join(shared, "window").filter("first.doc_id < doc_id")
-        .select("doc_id", "text_id", "from", "to", F.col("first.doc_id").alias("source_id"), F.col("first.text_id").alias("source_text"),
+        .select("doc_id", "text_id", "from", "to", "first_at", "last_at", F.col("first.doc_id").alias("source_id"), F.col("first.text_id").alias("source_text"),
                 (F.col("from") - F.col("first.from")).alias("shift"))
         .withColumn("reached", F.max("to").over(order.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("passage", F.count_if(F.coalesce(F.col("from") > F.col("reached") + 1, F.lit(True))).over(order))
         .groupBy("doc_id", "text_id", "source_id", "source_text", "shift", "passage")
-        .agg(F.min("from").alias("from"), F.max("to").alias("to"))
+        .agg(*[F.min(c).alias(c) for c in ("from", "first_at")], *[F.max(c).alias(c) for c in ("to", "last_at")])
     )
     source = F.struct(F.col("source_id").alias("doc_id"), F.col("source_text").alias("text_id"),
                       (F.col("from") - F.col("shift")).alias("from"), (F.col("to") - F.col("shift")).alias("to"))
-    return joined.select("doc_id", "text_id", "from", "to", source.alias("source"))
+    return joined.select("doc_id", "text_id", "from", "to", "first_at", "last_at", source.alias("source"))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -93,11 +97,11 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     empty texts, and rows without an id, stay as they are.
     """
     names = [c for c in docs.columns if c not in ("removed_lines", "removed_words")]
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"), F.struct(*names).alias("row"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"), F.struct(*[c for c in names if c != "text"]).alias("row"))
     texts = rows.filter("doc_id is not null and text is not null").drop("row")
     passages = saved(_passages(texts, least_words), "passages")
     # Both places of every passage, under the place in the earlier document.
-    places = passages.union(passages.select("source.*", "source").distinct())
+    places = passages.drop("first_at", "last_at").union(passages.select("source.*", "source").distinct())
     of_text = places.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("from", "to", "source")).alias("places"))
     stretch = F.array_join(F.slice("lines", F.col("from") + 1, F.col("to") - F.col("from") + 1), "\n")
     # The tables of places grow with the documents, so they are merged and never sent to all executors.
@@ -110,17 +114,15 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     )
     gone = saved(
         passages.join(differing, "source", "left_anti")
-        .groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("from", "to")).alias("gone")), "removed_passages")
+        .groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("first_at", "last_at")).alias("gone")), "removed_passages")
 
     def inside(at: Column) -> Column:
-        return F.exists("stretches", lambda s: at.between(s["from"], s["to"]))
+        return F.exists("gone", lambda g: at.between(g["first_at"], g["last_at"]))
 
-    place = F.transform("gone", lambda g: F.struct(*[F.get("lines", g[c])["at"].alias(c) for c in ("from", "to")]))
+    # Only stored columns are used inside these functions, so nothing is worked out again for every line.
     found = (
         rows.join(gone.hint("merge"), ["doc_id", "text_id"], "left")
-        .withColumn("lines", F.when(F.col("gone").isNotNull(), _lines()))
-        .withColumn("stretches", place)
-        .withColumn("removed", F.filter("lines", lambda x: inside(x["at"]))["line"])
+        .withColumn("removed", F.when(F.col("gone").isNotNull(), F.filter(_lines(), lambda x: inside(x["at"]))["line"]))
         .withColumn("left", F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~inside(at)), "\n"))
     )
     words = F.regexp_count(F.array_join("removed", "\n"), F.lit(WORD))
