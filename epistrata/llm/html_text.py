@@ -32,6 +32,9 @@ ASIDE_ELEMENTS = set("head title nav header footer aside form button select text
 ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header menu nav "
     "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe toolbar widget".split())
+# Words after which such a name stands for a part of an aside, and words that make it tell of the page's layout.
+PART_NAMES = set("area bar block body box container content inner item items left links list panel right section slot text unit wrap wrapper".split())
+LAYOUT_NAMES = set("has hide is no not show with without".split())
 MAIN_ELEMENTS = ["article", "main"]
 # Elements within a line of text; all others begin and end a block.
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -102,9 +105,22 @@ def slot_texts(page: str) -> list[tuple[int, str, int]]:
     return [(place, name, (sums[last + 1] - sums[first]) % 2**63) for place, name, first, last in elements(tags) if sums[last + 1] > sums[first]]
 
 
-def _is_aside(tag: str) -> bool:
+def _names_aside(name: str) -> bool:
+    """Whether a class, id or role names an aside: ``site-menu`` and ``ad-box`` do, ``no-sidebar`` and ``ad-hoc`` don't."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    if not LAYOUT_NAMES.isdisjoint(words):
+        return False
+    while len(words) > 1 and words[-1] in PART_NAMES:
+        words.pop()
+    return bool(words) and words[-1] in ASIDE_NAMES
+
+
+def _is_aside(tag: str, in_main: bool = False) -> bool:
+    """Whether a tag begins an aside. A header within the main region holds its headline and is none."""
     element, _, names = tag.partition(".")
-    return element in ASIDE_ELEMENTS or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if element in ("html", "body") or (in_main and (element == "header" or "header" in re.split(r"[^a-z]+", names))):
+        return False
+    return element in ASIDE_ELEMENTS or any(map(_names_aside, names.split()))
 
 
 def _covered(spans: list[tuple[int, str, int, int]], n_tags: int) -> list[bool]:
@@ -124,7 +140,8 @@ def main_text(page: str, repeated: set[int], regions: set[str]) -> str:
     page, all other slots outside of asides count.
     """
     tags = [(m, _name(m)) for m in TAG.finditer(page)]
-    repeats = [e for e in elements([n for _, n in tags]) if e[0] in repeated] if repeated else []
+    spans = elements([n for _, n in tags])
+    repeats = [e for e in spans if e[0] in repeated]
     # By the number of the tag that follows a text: whether the template wrote it.
     is_template = _covered([e for e in repeats if e[1].partition(".")[0] in MAIN_ELEMENTS], len(tags))
     present = {n.partition(".")[0] for k, (_, n) in enumerate(tags) if n and not n.startswith("/") and not is_template[k + 1]}
@@ -133,6 +150,11 @@ def main_text(page: str, repeated: set[int], regions: set[str]) -> str:
     main = next((e for known in (of_template & present, present) for e in MAIN_ELEMENTS if e in known), None)
     if main is None:
         is_template = _covered(repeats, len(tags))
+    # What lies around the longest main region is no aside, whatever its name, nor is a form around the headline.
+    starts = [m.start() for m, _ in tags] + [len(page)]
+    region = max((e for e in spans if e[1].partition(".")[0] == (main or "h1") and not _is_aside(e[1]) and not is_template[e[2]]),
+                 key=lambda e: starts[e[3]] - starts[e[2] - 1], default=None)
+    around = {e[2] - 1 for e in spans if region and e[2] < region[2] and region[3] <= e[3] and (main or e[1].partition(".")[0] == "form")}
     found: list[str] = []
     at, depth, aside, aside_depth = 0, 0 if main else 1, None, 0
     for k, (match, name) in enumerate(tags):
@@ -149,7 +171,7 @@ def main_text(page: str, repeated: set[int], regions: set[str]) -> str:
         elif aside is not None:
             aside_depth += (element == aside) * (-1 if closes else 1)
             aside = aside if aside_depth else None
-        elif not closes and element not in VOID and _is_aside(name):
+        elif not closes and element not in VOID and k not in around and _is_aside(name, bool(main and depth)):
             aside, aside_depth = element, 1
         if element not in INLINE:
             found.append(" ")

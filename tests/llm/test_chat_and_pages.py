@@ -1,5 +1,5 @@
 from epistrata.llm.chat_format import conversation_digests, fold_events, parse, render
-from epistrata.llm.html_text import extract_text
+from epistrata.llm.html_text import extract_text, main_text
 
 SCHEMA = "conv_id long, seq int, kind string, role string, text string, message long"
 
@@ -56,3 +56,19 @@ def test_template_text_is_found_by_its_repetition(spark):
     assert all(found[k] == f"Title {k} Text {k} More {k}" for k in range(6))
     assert all(found[k] == "the same text" for k in range(10, 15))
     assert all(found[k] == f"Story {k}" for k in range(20, 25))
+
+
+def test_layout_names_do_not_empty_a_page():
+    # Made-up pages of hosts without a template.
+    story = "<p class='ad-hoc'>One</p><p>two</p>"
+    for before, after in [
+        ('<body class="no-sidebar"><article>', "</article>"), ('<div class="layout with-sidebar"><main>', "</main></div>"),
+        ('<body class="sidebar">', "</body>"), ("<div id=sidebar><article>", "</article></div>"), ("<form><h1>Head</h1>", "</form>"),
+        ("<form><article>", "</article></form>"), ("<nav>menu<article>", "</article>"),
+    ]:
+        assert main_text(before + story + after, set(), set()) == ("Head " if "Head" in before else "") + "One two", before
+    own = "<header>Site</header><article><header class='entry-header'><h1>Head</h1></header><p>One<div class='ad-box'>buy</div><footer>tags</footer></article>"
+    assert main_text(own, set(), set()) == "Head One"
+    # Longer comments and shorter teasers, each an article of its own.
+    others = "<aside><article>tease</article></aside><article>The story</article><div class='comment-list'><article class='comment'>A much longer comment</article></div>"
+    assert main_text(others, set(), set()) == "The story"
