@@ -17,7 +17,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from epistrata.operators import cohorts, exposure, overlap, periods, person_time, quality, strata
-from epistrata.plans import at_risk, characterize, drug_outcome, drug_profile, incidence, observed_expected
+from epistrata.plans import (
+    at_risk,
+    characterize,
+    drug_outcome,
+    drug_profile,
+    incidence,
+    observed_expected,
+    prevalence,
+    self_controlled,
+    survival,
+)
 from epistrata.session import new_work_dir, shared_dir, size_shuffle_partitions
 from epistrata.sources.cdm import Cdm, load_parquet
 from epistrata.sources.reports import (
@@ -409,6 +419,23 @@ def drug_outcome_observed_expected(
     return observed_expected.drug_outcome_observed_expected(cdm, washout_days)
 
 
+def drug_outcome_survival(spark: SparkSession, cdm_path: str, washout_days: int = WASHOUT_DAYS) -> DataFrame:
+    """Per drug and outcome cohort: the share of new users free of the outcome as time passes."""
+    return survival.drug_outcome_survival(_cdm(spark, cdm_path), washout_days)
+
+
+def self_controlled_drug_screen(
+    spark: SparkSession, cdm_path: str, washout_days: int = WASHOUT_DAYS, cohort_table: str = STUDY_COHORTS
+) -> DataFrame:
+    """Per drug and outcome of ``cohort_table``: rates of the outcome in the same people before and on the drug."""
+    return self_controlled.self_controlled_drug_screen(_cdm(spark, cdm_path, cohort_table), washout_days)
+
+
+def cohort_prevalence(spark: SparkSession, cdm_path: str, cohort_table: str = STUDY_COHORTS) -> DataFrame:
+    """Share of observed people in each cohort of ``cohort_table`` per calendar year, gender and age decile."""
+    return prevalence.cohort_prevalence(_cdm(spark, cdm_path, cohort_table))
+
+
 def cohort_drug_profile(spark: SparkSession, cdm_path: str) -> DataFrame:
     """Drugs that the members of each cohort take in the year before and after their first entry."""
     return drug_profile.cohort_drug_profile(_cdm(spark, cdm_path))

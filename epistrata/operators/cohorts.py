@@ -114,20 +114,24 @@ def first_outcomes_all(cohort: DataFrame) -> DataFrame:
     )
 
 
+def periods_around_index(users: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each user row with every observation period that contains its index date, as ``op_start, op_end``."""
+    index = F.col("cohort_start_date")
+    return users.join(
+        _periods(periods),
+        (F.col("subject_id") == F.col("op_person_id"))
+        & (index >= F.col("op_start"))
+        & (index <= F.col("op_end")),
+    )
+
+
 def with_follow_up(users: DataFrame, periods: DataFrame) -> DataFrame:
     """Attach the end of every observation period containing the index date.
 
     One row per user row and containing period (start <= index <= end); overlapping periods
     multiply rows. Adds ``observation_period_end_date``.
     """
-    op = _periods(periods)
-    index = F.col("cohort_start_date")
-    return users.join(
-        op,
-        (F.col("subject_id") == F.col("op_person_id"))
-        & (index >= F.col("op_start"))
-        & (index <= F.col("op_end")),
-    ).select(*USER_COLUMNS, F.col("op_end").alias("observation_period_end_date"))
+    return periods_around_index(users, periods).select(*USER_COLUMNS, F.col("op_end").alias("observation_period_end_date"))
 
 
 def follow_new_users(first: DataFrame, periods: DataFrame, washout_days: int = 365) -> DataFrame:
@@ -137,15 +141,8 @@ def follow_new_users(first: DataFrame, periods: DataFrame, washout_days: int = 3
     of repeated rows. A period that lets the washout pass also contains the index date, so every row
     stands for as many as there are such periods of that first exposure.
     """
-    op = _periods(periods)
-    index = F.col("cohort_start_date")
-    held = first.join(
-        op,
-        (F.col("subject_id") == F.col("op_person_id"))
-        & (index >= F.col("op_start"))
-        & (index <= F.col("op_end")),
-    )
-    passed = F.count_if(index >= F.date_add(F.col("op_start"), washout_days))
+    held = periods_around_index(first, periods)
+    passed = F.count_if(F.col("cohort_start_date") >= F.date_add(F.col("op_start"), washout_days))
     return (
         held.withColumn("copies", passed.over(Window.partitionBy("subject_id", "cohort_definition_id")))
         .where(F.col("copies") > 0)

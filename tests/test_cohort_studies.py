@@ -19,6 +19,9 @@ from epistrata.operators.periods import repaired_periods, set_aside_periods
 from epistrata.plans.at_risk import incidence_rates_at_risk
 from epistrata.plans.drug_profile import cohort_drug_profile
 from epistrata.plans.observed_expected import drug_outcome_observed_expected
+from epistrata.plans.prevalence import cohort_prevalence
+from epistrata.plans.self_controlled import self_controlled_drug_screen
+from epistrata.plans.survival import drug_outcome_survival
 from epistrata.sources.cdm import conform
 from sqlcheck import same
 from test_bruteforce import DRUGS, GENDERS, decile, make_cdm, random_tables
@@ -165,6 +168,87 @@ def test_observed_and_expected_match_loop(spark, seed):
         assert same(*(sum(v[k] for (_, o), v in found.items() if o == outcome) + 0.0 for k in (0, 1)))
 
 
+def first_eras(t):
+    """(person, drug) -> first day and last day of the first era, the last possible day for one without an end."""
+    found = {}
+    for person, drug, start, end in t["eras"]:
+        if drug and drug > 0:
+            found[(person, drug)] = min(found.get((person, drug), (dt.date.max, dt.date.max)), (start, end or dt.date.max))
+    return found
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_survival_matches_loop(spark, seed):
+    t, want = random_tables(seed, people=80), {}
+    for outcome, onsets in first_entries(t).items():
+        times = defaultdict(list)
+        for (person, drug), (index, _) in first_eras(t).items():
+            held = [(s, e) for p, s, e in t["periods"] if p == person and e and s <= index <= e]
+            onset = onsets.get(person, dt.date.max)
+            if any(s + 365 * DAY <= index for s, _ in held) and onset > index:
+                last = max(e for _, e in held)
+                times[drug].append(((min(onset, last) - index).days, onset <= last))
+        for drug, users in times.items():
+            free = 1.0
+            for day in sorted({n for n, case in users if case}):
+                at_risk, cases = sum(n >= day for n, _ in users), users.count((day, True))
+                free *= 1 - cases / at_risk
+                want[(drug, outcome, day)] = (at_risk, cases, free)
+    assert want
+    assert_same(keyed(drug_outcome_survival(make_cdm(spark, t)), 3), want)
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_self_controlled_screen_matches_loop(spark, seed):
+    t, want = random_tables(seed, people=600), {}
+    windows = defaultdict(list)
+    for (person, drug), (index, era_end) in first_eras(t).items():
+        if era_end == dt.date.max:
+            continue
+        lengths = [
+            min((index - s).days, (e - index).days, (era_end - index).days)
+            for p, s, e in t["periods"] if p == person and e and s + 365 * DAY <= index <= e
+        ]
+        if max(lengths, default=0) > 0:
+            n = max(lengths)
+            windows[drug].append((person, days(index - n * DAY, index - DAY), days(index + DAY, index + n * DAY)))
+    for outcome, onsets in first_entries(t).items():
+        for drug, users in windows.items():
+            found = []
+            for k in (1, 2):
+                found.append(sum(onsets.get(u[0]) in u[k] for u in users))
+                found.append(sum(d <= onsets.get(u[0], dt.date.max) for u in users for d in u[k]) / 365.25)
+            before, years_before, after, years_after = found
+            if before + after:
+                ratio = (after / years_after) / (before / years_before) if years_after and before else None
+                want[(drug, outcome)] = (len(users), *found, ratio)
+    assert want
+    assert_same(keyed(self_controlled_drug_screen(make_cdm(spark, t)), 2), want)
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_prevalence_matches_loop(spark, seed):
+    t = random_tables(seed)
+    people = {p: (GENDERS[g], yob) for p, yob, g in t["person"] if g in GENDERS}
+    years = {start.year for _, start, _ in t["periods"]}
+    observed = {
+        (p, y) for p, s, e in t["periods"] if e and p in people for y in range(s.year, e.year + 1) if y in years
+    }
+    # Made-up stays: some without an end, some ending before they start, some lasting for years.
+    stays = [(c, p, x, [None, x - 40 * DAY, x + 900 * DAY, x][k % 4]) for k, (c, p, x) in enumerate(t["cohort"])]
+    want = defaultdict(lambda: [0, 0])
+    for cohort in {c for c, *_ in stays}:
+        inside = {(p, y) for c, p, s, e in stays if c == cohort for y in range(s.year, max(s, e or s).year + 1)}
+        for p, y in observed:
+            row = want[(cohort, y, people[p][0], decile(y, people[p][1]))]
+            row[0] += (p, y) in inside
+            row[1] += 1
+    want = {k: (n or None, total, n / total if n else None) for k, (n, total) in want.items()}
+    entries = spark.createDataFrame(
+        stays, "cohort_definition_id long, subject_id long, cohort_start_date date, cohort_end_date date")
+    assert_same(keyed(cohort_prevalence(make_cdm(spark, t).with_cohort(entries)), 4), want)
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_cohort_overlap_matches_loop(spark, seed):
     t = random_tables(seed)
