@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistrata.llm.tables import read_table
+from epistrata.llm.tables import read_table, saved
 
 # 1: the word counts, 0: it may differ. Whichever words differ in a passage that is accepted below, one mask fits.
 MASKS = ["1111011", "1110100011", "10011111", "111101001"]
@@ -18,8 +18,8 @@ MASKS = ["1111011", "1110100011", "10011111", "111101001"]
 SPAN, FLANK, PERCENT = 12, 4, 80
 # How far before a seed a passage may begin that it still lies in, with the words around the passage.
 BEFORE = SPAN + FLANK - min(map(len, MASKS))
-# Benchmark words looked for in one pass over the documents, which bounds what is broadcast.
-PASS_WORDS = 100_000
+# Words up to which a benchmark is broadcast; a larger one meets the documents in shuffles.
+BROADCAST_WORDS = 100_000
 
 WORD_BREAK = "[\\x20\\x09-\\x0D]+"
 
@@ -55,39 +55,43 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_words = F.size("words")
     size, short = items.agg(F.sum(n_words), F.collect_set(F.when(n_words < SPAN, n_words))).first()
     whole = {n: "1" * n for n in sorted(short)}
-    passes = max(1, -(-(size or 0) // PASS_WORDS))
     texts = _word_hashes(docs, "doc_id")
-    found = None
-    for k in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == k)
-        of_items = _seeds(part.filter(n_words >= SPAN), "item_id", MASKS)
-        for n, mask in whole.items():
-            of_items = of_items.union(_seeds(part.filter(n_words == n), "item_id", [mask]))
-        of_items = of_items.select("seed", "item_id", F.col("at").alias("item_at")).distinct()
-        # Of the document, only the words around the seed go on.
-        start = F.greatest(F.lit(0), F.col("at") - BEFORE - FLANK)
-        # Bounded by PASS_WORDS, however large the benchmark is.
-        hits = _seeds(texts, "doc_id", [*MASKS, *whole.values()], "words").join(F.broadcast(of_items), "seed").select(
-            "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), start.alias("start"),
-            F.slice("words", start + 1, BEFORE + SPAN + 3 * FLANK).alias("near"),
-        ).join(F.broadcast(part.select("item_id", F.col("words").alias("item_words"))), "item_id")
-        length = F.size("item_words")
-
-        def agree(first: Column, end: Column) -> Column:
-            return F.size(F.filter(F.sequence(first, end - 1), lambda i: F.get("item_words", i) == F.get("near", i + F.col("shift") - F.col("start"))))
-
-        def percent(at: Column) -> Column:
-            first, end = F.greatest(F.lit(0), at - FLANK), F.least(F.size("item_words"), at + SPAN + FLANK)
-            return agree(first, end) * 100 / (end - first)
-
-        # Most seeds agree by chance; few of them have enough equal words around.
-        likely = hits.filter(agree(F.greatest(F.lit(0), F.col("item_at") - BEFORE - FLANK), F.least(length, F.col("item_at") + SPAN + 2 * FLANK))
-                             >= F.least(length, F.lit(-(-SPAN * PERCENT // 100))))
-        passages = F.sequence(F.greatest(F.lit(0), F.col("item_at") - BEFORE), F.least(F.col("item_at") + FLANK, F.greatest(F.lit(0), length - SPAN)))
-        verified = likely.select("doc_id", "item_id", "shift", length.alias("length"), F.array_max(F.transform(passages, percent)).alias("percent")).filter(
-            F.col("percent") >= F.when(F.col("length") < SPAN, 100).otherwise(PERCENT))
-        found = verified if found is None else found.union(verified)
-    return found.groupBy("doc_id", "item_id", "shift").agg(F.max("percent").alias("percent")).groupBy(
+    of_items = _seeds(items.filter(n_words >= SPAN), "item_id", MASKS)
+    for n, mask in whole.items():
+        of_items = of_items.union(_seeds(items.filter(n_words == n), "item_id", [mask]))
+    of_items = of_items.select("seed", "item_id", F.col("at").alias("item_at")).distinct()
+    item_words = items.select("item_id", F.col("words").alias("item_words"))
+    masks = [*MASKS, *whole.values()]
+    if (size or 0) <= BROADCAST_WORDS:
+        found = _seeds(texts, "doc_id", masks, "words").join(F.broadcast(of_items), "seed")
+        item_words = F.broadcast(item_words)
+    else:
+        # Only ids and places are shuffled by seed; documents with a hit get their words back afterwards.
+        # Written first, the benchmark's seeds leave Spark free to split those that very many documents have.
+        found = _seeds(texts, "doc_id", masks).join(saved(of_items, "benchmark_seeds"), "seed").withColumnRenamed("doc_id", "hit_id")
+        found = found.join(texts, F.col("hit_id").eqNullSafe(F.col("doc_id")))
+    # Of the document, only the words around the seed go on.
+    start = F.greatest(F.lit(0), F.col("at") - BEFORE - FLANK)
+    hits = found.select(
+        "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), start.alias("start"),
+        F.slice("words", start + 1, BEFORE + SPAN + 3 * FLANK).alias("near"),
+    ).join(item_words, "item_id")
+    length = F.size("item_words")
+
+    def agree(first: Column, end: Column) -> Column:
+        return F.size(F.filter(F.sequence(first, end - 1), lambda i: F.get("item_words", i) == F.get("near", i + F.col("shift") - F.col("start"))))
+
+    def percent(at: Column) -> Column:
+        first, end = F.greatest(F.lit(0), at - FLANK), F.least(F.size("item_words"), at + SPAN + FLANK)
+        return agree(first, end) * 100 / (end - first)
+
+    # Most seeds agree by chance; few of them have enough equal words around.
+    likely = hits.filter(agree(F.greatest(F.lit(0), F.col("item_at") - BEFORE - FLANK), F.least(length, F.col("item_at") + SPAN + 2 * FLANK))
+                         >= F.least(length, F.lit(-(-SPAN * PERCENT // 100))))
+    passages = F.sequence(F.greatest(F.lit(0), F.col("item_at") - BEFORE), F.least(F.col("item_at") + FLANK, F.greatest(F.lit(0), length - SPAN)))
+    verified = likely.select("doc_id", "item_id", "shift", length.alias("length"), F.array_max(F.transform(passages, percent)).alias("percent")).filter(
+        F.col("percent") >= F.when(F.col("length") < SPAN, 100).otherwise(PERCENT))
+    return verified.groupBy("doc_id", "item_id", "shift").agg(F.max("percent").alias("percent")).groupBy(
         "doc_id", "item_id").agg(F.count("*").alias("n_matches"), F.max("percent").alias("best_percent"))
 
 

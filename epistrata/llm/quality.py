@@ -10,13 +10,13 @@ from epistrata.llm.tables import read_table
 WORD_BREAK = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
-# Frequent words of English, German, French and Spanish; running text has some of them.
-STOP_WORDS = [
-    "the", "of", "and", "to", "in", "is", "that", "for", "with", "was",
-    "der", "die", "das", "und", "ist", "nicht", "ein", "von", "zu", "den",
-    "le", "la", "les", "de", "des", "et", "est", "un", "une", "que",
-    "el", "los", "las", "en", "y", "por", "se", "del", "con", "no",
-]
+# Frequent words by language; running text has some of them.
+STOP_WORDS = {
+    "en": ["the", "of", "and", "to", "in", "is", "that", "for", "with", "was"],
+    "de": ["der", "die", "das", "und", "ist", "nicht", "ein", "von", "zu", "den"],
+    "fr": ["le", "la", "les", "de", "des", "et", "est", "un", "une", "que"],
+    "es": ["el", "los", "las", "en", "y", "por", "se", "del", "con", "no"],
+}
 
 # Measure: what it is, its least and its greatest value in a text worth keeping.
 RULES: dict[str, tuple[str, float | None, float | None]] = {
@@ -59,17 +59,22 @@ def failed(rules: dict[str, tuple[str, float | None, float | None]]) -> Column:
 
 
 def quality_rules(
-    docs: DataFrame, rules: dict[str, tuple[str, float | None, float | None]] = RULES
+    docs: DataFrame, rules: dict[str, tuple[str, float | None, float | None]] = RULES, stop_words: dict[str, list[str]] = STOP_WORDS
 ) -> DataFrame:
     """Measures and verdict for every row of ``docs(doc_id, text)``, over its whole text.
 
+    Stop words count in upper and lower case. If ``docs`` has a column ``lang``, texts in a language that
+    ``stop_words`` doesn't list have no ``n_stop_words``, and the rule on them doesn't apply; texts
+    without a language are held against the words of all languages.
+
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept`` and the further counts. Words are separated by ASCII
     white space. A null or empty text has no words and fails. Repeated rows and rows without an id are
     judged like others; other columns are ignored.
     """
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text",
+    lang = F.lower("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang")).select(
+        "doc_id", "text", "lang",
         F.array_remove(F.split("text", WORD_BREAK), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"))
     hashed = text.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn(
@@ -78,7 +83,8 @@ def quality_rules(
         sort_array(transform(if(size(words) < 3, array(), sequence(0, size(words) - 3)),
             i -> shiftleft(xxhash64(hashes[i], hashes[i + 1], hashes[i + 2]), bits) | cast(i as bigint)))"""))
     base = {name: RULES[name] for name in BASE_RULES}
-    stop_words = ", ".join(f"'{w}'" for w in STOP_WORDS)
+    listed = sorted({w for words in stop_words.values() for w in words})
+    known_language = F.lit(bool(listed)) & (F.col("lang").isNull() | F.col("lang").isin(list(stop_words)))
     counts = windows.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -87,7 +93,7 @@ def quality_rules(
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr(_repeat_words("words")).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        F.expr(f"size(filter(words, w -> w in ({stop_words})))").cast("long").alias("n_stop_words"),
+        F.when(known_language, F.size(F.filter("words", lambda w: F.lower(w).isin(listed)))).cast("long").alias("n_stop_words"),
     )
     return counts.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from epistrata.llm import decontaminate
 from epistrata.llm.decontaminate import contaminated
 from epistrata.llm.line_dedup import repeated_passages
 from epistrata.llm.quality import quality_rules
@@ -113,7 +116,9 @@ def test_substituted_benchmark_passage_is_found(spark):
     assert contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
-def test_every_accepted_substitution_is_found(spark):
+@pytest.mark.parametrize("broadcast_words", [decontaminate.BROADCAST_WORDS, 10])
+def test_every_accepted_substitution_is_found(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WORDS", broadcast_words)
     items = {n: line(n).split() for n in (3, 12, 15, 20, 40)}
     changed = [(12, (k, j)) for k in range(12) for j in range(k)] + [(15, (3, 7, 11)), (15, (0, 5, 10)), (20, (4, 9, 14, 19)), (20, (2, 7, 8, 13)),
                                                                      (40, tuple(range(4, 40, 5))), (3, ())]
@@ -140,3 +145,11 @@ def test_quality_counts_equal_plain_counting(spark):
             len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)), text
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
         assert not (r.kept and r.base_failed)
+
+
+def test_stop_words_are_asked_of_listed_languages_only(spark):
+    # Made-up texts: words without repeats, with and without frequent words of English.
+    plain = line(80)
+    rows = [(1, plain, "en"), (2, plain, "ru"), (3, plain, None), (4, plain + " THE And", "en"), (5, plain + " the and", None), (6, "", "ru")]
+    found = {r.doc_id: (r.kept, r.n_stop_words) for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found == {1: (False, 0), 2: (True, None), 3: (False, 0), 4: (True, 2), 5: (True, 2), 6: (False, None)}
