@@ -135,6 +135,44 @@ def test_cases_never_exceed_people_at_risk(spark, seed):
         assert 0 <= r.num_persons_post_itt <= r.num_persons_pp_risk
 
 
+def population(cdm):
+    people = strata.person_strata(cdm.person, cdm.concept)
+    return strata.population_by_stratum(cdm.observation_period, strata.reporting_years(cdm.observation_period), people)
+
+
+PERSON_YEARS = {
+    "population_by_stratum": population,
+}
+
+
+@pytest.mark.parametrize("name", PERSON_YEARS)
+def test_no_aggregate_holds_people_by_year(small_cdm, name):
+    keys = re.findall(r"^Keys \[\d+\]: \[(.*)\]", plan_text(PERSON_YEARS[name](small_cdm)), re.M)
+    assert keys
+    assert not [k for k in keys if "person_id#" in k and "index_year#" in k]
+
+
+def test_people_listed_repeatedly_count_once_per_stratum(spark):
+    # People made up for the test: repeated as they are, or with another birth year or gender.
+    listed = [
+        (1, "F", 1980), (1, "F", 1980), (1, "F", 1983), (1, "F", 1991), (1, "F", None), (1, "F", None),
+        (2, "M", 2003), (2, "M", 2019), (2, "F", 2003), (2, None, 2003), (2, None, 2003), (3, "M", 1950),
+    ]
+    spans = [(1, 2001, 2004), (1, 2003, 2012), (1, 2003, 2003), (1, 2015, 9999), (2, 2004, 2016), (2, 2004, 2016)]
+    people = spark.createDataFrame(listed, "person_id long, gender string, year_of_birth int")
+    periods = spark.createDataFrame(spans, "person_id long, y0 int, y1 int").selectExpr(
+        "person_id", "make_date(y0, 5, 1) observation_period_start_date", "make_date(y1, 6, 1) observation_period_end_date"
+    )
+    years = spark.createDataFrame([(y,) for y in range(2002, 2021, 2)], "index_year int")
+    want = {
+        (p, y, gender, None if born is None else int((y - born) / 10))
+        for p, y0, y1 in spans for y in range(2002, 2021, 2) if y0 <= y <= y1
+        for q, gender, born in listed if p == q
+    }
+    got = [tuple(r) for r in strata.denominator_members(periods, years, people).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_fused_stratum_counts_equal_the_separate_counts(spark, data_dir, scale):
     cdm = load_parquet(spark, f"{data_dir}/{scale}")
