@@ -142,6 +142,7 @@ def population(cdm):
 
 PERSON_YEARS = {
     "population_by_stratum": population,
+    "stratified_incidence_all_cohorts": incidence.stratified_incidence_all_cohorts,
 }
 
 
