@@ -140,9 +140,15 @@ def population(cdm):
     return strata.population_by_stratum(cdm.observation_period, strata.reporting_years(cdm.observation_period), people)
 
 
+def members(cdm):
+    people = strata.person_strata(cdm.person, cdm.concept)
+    return strata.denominator_members(cdm.observation_period, strata.reporting_years(cdm.observation_period), people)
+
+
 PERSON_YEARS = {
     "population_by_stratum": population,
     "stratified_incidence_all_cohorts": incidence.stratified_incidence_all_cohorts,
+    "denominator_members": members,
 }
 
 
