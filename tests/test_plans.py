@@ -149,6 +149,7 @@ PERSON_YEARS = {
     "population_by_stratum": population,
     "stratified_incidence_all_cohorts": incidence.stratified_incidence_all_cohorts,
     "denominator_members": members,
+    "incidence_series": lambda cdm: incidence.incidence_series(incidence.stratified_incidence(cdm, 1771)),
 }
 
 
