@@ -150,6 +150,7 @@ PERSON_YEARS = {
     "stratified_incidence_all_cohorts": incidence.stratified_incidence_all_cohorts,
     "denominator_members": members,
     "incidence_series": lambda cdm: incidence.incidence_series(incidence.stratified_incidence(cdm, 1771)),
+    "stratified_incidence": lambda cdm: incidence.stratified_incidence(cdm, 1771),
 }
 
 
