@@ -9,10 +9,12 @@ import re
 
 import pytest
 
+from epistrata import jobs
 from epistrata.functions.sizing import broadcast_if_small, is_small
 from epistrata.operators import strata
 from epistrata.plans import drug_outcome, incidence
 from epistrata.sources.cdm import load_parquet
+from epistrata.sources.reports import write_csv_report
 from test_bruteforce import make_cdm, random_tables
 
 FORBIDDEN = ["PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -154,13 +156,29 @@ PERSON_YEARS = {
 }
 
 
-@pytest.mark.parametrize("name", PERSON_YEARS)
-def test_no_aggregate_holds_people_by_year(small_cdm, name):
-    keys = re.findall(r"^Keys \[\d+\]: \[(.*)\]", plan_text(PERSON_YEARS[name](small_cdm)), re.M)
+def assert_no_aggregate_by_person_and_year(df):
+    keys = re.findall(r"^Keys \[\d+\]: \[(.*)\]", plan_text(df), re.M)
     assert keys
     assert not [k for k in keys if "person_id#" in k and "index_year#" in k]
 
 
+@pytest.mark.parametrize("name", PERSON_YEARS)
+def test_no_aggregate_holds_people_by_year(small_cdm, name):
+    assert_no_aggregate_by_person_and_year(PERSON_YEARS[name](small_cdm))
+
+
+def test_saved_report_holds_no_people_by_year(spark, data_dir, scratch, monkeypatch):
+    saved = []
+
+    def keep(df, *rest):
+        saved.append(df)
+        return write_csv_report(df, *rest)
+
+    monkeypatch.setattr(jobs, "write_csv_report", keep)
+    assert jobs.stratified_report_csv(spark, f"{data_dir}/sf0.001", scratch).count() > 0
+    assert_no_aggregate_by_person_and_year(saved[0])
+
+
 def test_people_listed_repeatedly_count_once_per_stratum(spark):
     # People made up for the test: repeated as they are, or with another birth year or gender.
     listed = [
